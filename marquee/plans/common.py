@@ -30,7 +30,7 @@ def count_by_location(
     )
 
 
-def searches_per_location(searches: DataFrame, users: DataFrame) -> DataFrame:
+def location_search_counts(searches: DataFrame, users: DataFrame) -> DataFrame:
     return count_by_location(searches, users).withColumnRenamed("n", "n_searches")
 
 

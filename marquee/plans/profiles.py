@@ -19,7 +19,7 @@ from marquee.operators.locations import per_location, with_location
 from marquee.operators.predicates import equals_list, holds, home_match, list_size
 from marquee.operators.ranking import count_order, rank_terms, top_k
 from marquee.plans.common import count_by_location, data, facet_counts
-from marquee.plans.common import searches_per_location as _searches_per_location
+from marquee.plans.common import location_search_counts as _searches_per_location
 from marquee.plans.domain import CINEMA_CITIES, LOCATION_ALIASES, TRACKED_GENRES
 from marquee.sources.tables import SEARCH_FACETS
 
