@@ -42,7 +42,13 @@ def star_edges(groups: DataFrame, members: str) -> DataFrame:
 
 
 def components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``(member, component)``: the smallest member reachable from each member."""
+    """``(member, component)``: the smallest member reachable from each member.
+
+    Each round takes the smallest label among a member's neighbours, then
+    shortcuts it: a member adopts the label of its label, which is also in
+    its component and no larger.  The shortcut lets labels travel along long
+    chains in a logarithmic number of rounds instead of one hop per round.
+    """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.checkpoint()
@@ -53,7 +59,13 @@ def components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         proposals = edges.join(labels.withColumnRenamed("member", "src"), "src").select(
             F.col("dst").alias("member"), "label"
         )
-        updated = proposals.groupBy("member").agg(F.min("label").alias("label")).checkpoint()
+        hop = proposals.groupBy("member").agg(F.min("label").alias("label")).checkpoint()
+        jump = hop.select(F.col("member").alias("label"), F.col("label").alias("via"))
+        updated = (
+            hop.join(jump, "label", "left")
+            .select("member", F.least("label", F.coalesce("via", "label")).alias("label"))
+            .checkpoint()
+        )
         changed = (
             updated.alias("n")
             .join(labels.alias("o"), "member")

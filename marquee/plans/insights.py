@@ -22,17 +22,24 @@ def genre_vectors(searches: DataFrame, users: DataFrame) -> DataFrame:
     that order as a dense vector; the genre list is a small, fixed vocabulary.
     """
     counts = facet_counts(searches, users, "genres").where(F.col("term").isNotNull())
-    index = counts.select("term").distinct().withColumn(
-        "i", F.dense_rank().over(Window.orderBy("term")) - 1
+    vocabulary = Window.orderBy("term").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    index = (
+        counts.select("term")
+        .distinct()
+        .select(
+            "term",
+            (F.row_number().over(Window.orderBy("term")) - 1).alias("i"),
+            F.count("*").over(vocabulary).alias("width"),
+        )
     )
-    width = index.agg(F.count("*").alias("width"))
     shares = counts.join(index, "term").withColumn(
         "share", F.col("n") / F.sum("n").over(Window.partitionBy("location"))
     )
     per_loc = shares.groupBy("location").agg(
-        F.map_from_entries(F.collect_list(F.struct("i", "share"))).alias("m")
+        F.map_from_entries(F.collect_list(F.struct("i", "share"))).alias("m"),
+        F.max("width").alias("width"),
     )
-    dense = per_loc.join(F.broadcast(width), how="inner").select(
+    dense = per_loc.select(
         "location",
         F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda i: F.coalesce(F.col("m")[i], F.lit(0.0))).alias("v"),
     )
