@@ -16,6 +16,7 @@ fragment is a filter and projection of it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -145,6 +146,15 @@ def placements(catalog: DataFrame, layout: Sequence[Site] = DEFAULT_LAYOUT) -> D
     return routed.select(F.inline("r"), "movie_id")
 
 
+def _write_fragment(catalog: DataFrame, site: Site, number: int, root: str, mode: str, only_missing: bool) -> str:
+    path = fragment_path(root, site, number)
+    if only_missing and is_committed(catalog.sparkSession, path):
+        return path
+    write_mode = "overwrite" if only_missing else mode
+    fragment(catalog, site, number).write.mode(write_mode).parquet(path)
+    return path
+
+
 def write_site(
     catalog: DataFrame,
     site: Site,
@@ -160,17 +170,10 @@ def write_site(
     partial or missing one is written whole, replacing any leftovers.  An
     empty fragment is still written, as a dataset with its schema.
     """
-    spark = catalog.sparkSession
-    written = []
-    for number in fragment_numbers(site):
-        path = fragment_path(root, site, number)
-        if only_missing and is_committed(spark, path):
-            written.append((number, path))
-            continue
-        write_mode = "overwrite" if only_missing else mode
-        fragment(catalog, site, number).write.mode(write_mode).parquet(path)
-        written.append((number, path))
-    return written
+    return [
+        (number, _write_fragment(catalog, site, number, root, mode, only_missing))
+        for number in fragment_numbers(site)
+    ]
 
 
 def deploy(
@@ -179,15 +182,24 @@ def deploy(
     layout: Sequence[Site] = DEFAULT_LAYOUT,
     mode: str = "errorifexists",
     only_missing: bool = False,
+    parallel_writes: int = 4,
 ) -> list[tuple[str, int, str]]:
-    """Write all fragments of the given sites from one persisted catalog."""
+    """Write all fragments of the given sites from one persisted catalog.
+
+    Fragment writes are independent jobs; up to ``parallel_writes`` of them
+    are submitted at once so the cluster works on several small writes
+    together instead of idling between them.
+    """
     cached = catalog.persist(StorageLevel.MEMORY_AND_DISK)
+    targets = [(site, number) for site in layout for number in fragment_numbers(site)]
     try:
-        out = []
-        for site in layout:
-            for number, path in write_site(cached, site, root, mode, only_missing):
-                out.append((site.name, number, path))
-        return out
+        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+            futures = [
+                pool.submit(_write_fragment, cached, site, number, root, mode, only_missing)
+                for site, number in targets
+            ]
+            paths = [f.result() for f in futures]
+        return [(site.name, number, path) for (site, number), path in zip(targets, paths)]
     finally:
         cached.unpersist()
 
