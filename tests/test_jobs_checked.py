@@ -135,8 +135,7 @@ def test_export_catalog_round_trip(spark, sf001):
     cols = ["genres", "production_companies", "production_countries", "spoken_languages", "cities", "actors", "director"]
     decoded = exported.select("movie_id", "release_year", *[decode_list(c).alias(c) for c in cols])
     original = catalog.build_catalog(spark, sf001).select("movie_id", "release_year", *cols)
-    key = lambda r: repr(tuple(r))
-    assert sorted(map(key, decoded.collect())) == sorted(map(key, original.collect()))
+    assert sorted(repr(tuple(r)) for r in decoded.collect()) == sorted(repr(tuple(r)) for r in original.collect())
 
 
 def test_deploy_refuses_to_overwrite_unless_asked(spark, sf001, scratch):
