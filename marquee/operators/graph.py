@@ -7,13 +7,10 @@ the group's smallest member, which gives the same components with one edge
 per membership.
 
 Labels then propagate along the edges: each member takes the smallest label
-among itself and its neighbours, until no label changes.  A member's final
-label is the smallest member of its component.  Every round is one join and
-one partially aggregated ``min``, so a member with a huge number of links is
-combined on the map side before the shuffle.  Each round's labels are
-checkpointed into the session's checkpoint folder, which cuts the lineage
-and lets a lost executor be recovered from the last round instead of from
-the first.
+among itself and its neighbours, until no label changes, however many rounds
+that takes.  A member's final label is the smallest member of its component.
+Each round's labels are written to the session's checkpoint folder, so a lost
+executor costs one round at most, and the round before is then removed.
 """
 
 from __future__ import annotations
@@ -21,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.sources.storage import ensure_checkpoint_dir
+from marquee.sources.storage import delete_own_path, ensure_checkpoint_dir, fresh_name
 
 
 def star_edges(groups: DataFrame, members: str) -> DataFrame:
@@ -41,39 +38,43 @@ def star_edges(groups: DataFrame, members: str) -> DataFrame:
     )
 
 
-def components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """``(member, component)``: the smallest member reachable from each member.
 
-    Each round takes the smallest label among a member's neighbours, then
-    shortcuts it: a member adopts the label of its label, which is also in
-    its component and no larger.  The shortcut lets labels travel along long
-    chains in a logarithmic number of rounds instead of one hop per round.
+    ``edges`` holds ``(src, dst)`` in both directions and a self-loop per member.
+    Each round takes the smallest label among a member's neighbours and then the
+    label of that label, which is also in the component and no larger; so labels
+    cross a long chain in a logarithmic number of rounds.  Late in the run nearly
+    all members share a few labels, therefore labels are looked up once per
+    distinct label and not once per member.
     """
     spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = edges.select(F.col("src").alias("member")).distinct().select(
-        "member", F.col("member").alias("label")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        proposals = edges.join(labels.withColumnRenamed("member", "src"), "src").select(
-            F.col("dst").alias("member"), "label"
-        )
-        hop = proposals.groupBy("member").agg(F.min("label").alias("label")).checkpoint()
-        jump = hop.select(F.col("member").alias("label"), F.col("label").alias("via"))
-        updated = (
-            hop.join(jump, "label", "left")
-            .select("member", F.least("label", F.coalesce("via", "label")).alias("label"))
-            .checkpoint()
+    folder = f"{ensure_checkpoint_dir(spark)}/{fresh_name('components')}"
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    edges = keep(edges.select("src", "dst"), "edges")
+    labels = keep(edges.groupBy(F.col("src").alias("member")).agg(F.min("dst").alias("label")), "labels-0")
+    number = 0
+    while True:
+        number += 1
+        hop = keep(
+            edges.join(labels.withColumnRenamed("member", "src"), "src")
+            .groupBy(F.col("dst").alias("member"))
+            .agg(F.min("label").alias("label")),
+            f"hop-{number}",
         )
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), "member")
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
+        jump = (
+            hop.select("label")
+            .distinct()
+            .join(hop.select(F.col("member").alias("label"), F.col("label").alias("via")), "label")
         )
+        updated = keep(hop.join(jump, "label").select("member", F.col("via").alias("label")), f"labels-{number}")
+        settled = updated.join(labels, ["member", "label"], "left_anti").isEmpty()
+        delete_own_path(spark, f"{folder}/hop-{number}")
+        if settled:
+            return updated.select("member", F.col("label").alias("component"))
+        delete_own_path(spark, f"{folder}/labels-{number - 1}")
         labels = updated
-        if changed == 0:
-            return labels.select("member", F.col("label").alias("component"))
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
