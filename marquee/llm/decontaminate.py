@@ -174,37 +174,41 @@ def automata(benchmark: DataFrame, window: int, most_words: int) -> Iterator[Ite
         yield ItemAutomaton(list(zip(own["item"], _item_words(list(own["text"])), strict=True)), window)
 
 
-_FOUND = "n_words long, hits array<int>, items array<string>"
+_FOUND = "_words long, _hits array<int>, _items array<string>"
 
 
-def mark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_words: int = 2_000_000) -> DataFrame:
-    """``(doc_id, text, n_words, hits, items)``: positions of hit words and ids of matching items."""
-    out = docs.select("doc_id", "text")
-    schema = T.StructType([*out.schema.fields, *T._parse_datatype_string(_FOUND).fields])
+def _searched(docs: DataFrame, benchmark: DataFrame, window: int, most_words: int) -> DataFrame:
+    """``docs`` with the number of words, the places of hit words and the matching items at the end."""
+    width, at = len(docs.columns), docs.columns.index("text")
+    schema = T.StructType([*docs.schema.fields, *T._parse_datatype_string(_FOUND).fields])
     for k, automaton in enumerate(automata(benchmark, window, most_words)):
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                earlier = batch.num_columns > 2
-                sizes, hits, items, row = [], [], [], 0
-                for part in slices(iter([batch])):
+                text = batch.column(at)
+                earlier = [batch.column(c) for c in range(width + 1, batch.num_columns)]
+                sizes, hits, items = [], [], []
+                for part in slices(iter([pa.record_batch([text, text], ["id", "text"])])):
                     words = words_of(part, ALPHANUMERIC, lower=True)
                     found = find_hits(words, shared.value)
                     sizes += np.diff(words.first).tolist()
                     for d in range(len(part.ids)):
                         hit, names = found.get(d, (np.zeros(0, bool), set()))
-                        before = (batch.column(3)[row].as_py(), batch.column(4)[row].as_py()) if earlier else ([], [])
+                        before = [c[len(hits)].as_py() for c in earlier] or [[], []]
                         hits.append(sorted({*np.flatnonzero(hit).tolist(), *before[0]}))
                         items.append(sorted(names | set(before[1])))
-                        row += 1
-                yield pa.record_batch(
-                    [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))],
-                    ["doc_id", "text", "n_words", "hits", "items"],
-                )
+                new = [pa.array(sizes, pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))]
+                yield pa.record_batch([*batch.columns[:width], *new], schema.names)
 
-        out = (saved(out, "hits") if k else out).mapInArrow(search, schema)
-    return out
+        docs = (saved(docs, "hits") if k else docs).mapInArrow(search, schema)
+    return docs
+
+
+def mark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_words: int = 2_000_000) -> DataFrame:
+    """``(doc_id, n_words, hits, items)``: places of hit words and ids of matching items."""
+    found = _searched(docs.select("doc_id", "text"), benchmark, window, most_words)
+    return found.select("doc_id", F.col("_words").alias("n_words"), F.col("_hits").alias("hits"), F.col("_items").alias("items"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -225,41 +229,37 @@ def without_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_s
     A removed span takes the characters between its words with it and leaves a
     line break.  All other columns and all clean documents stay as they are.
     """
-    at = docs.columns.index("text")
-    for k, automaton in enumerate(automata(benchmark, window, most_words)):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
-
-        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                text = batch.column(at)
-                changed, keep, row = {}, np.ones(len(text), bool), 0
-                for part in slices(iter([pa.record_batch([text, text], ["id", "text"])])):
-                    words = words_of(part, ALPHANUMERIC, lower=True)
-                    for d, (hit, _) in find_hits(words, shared.value).items():
-                        keep[row + d] = hit.mean() <= most_share
-                        changed[row + d] = _cut(part, words, d, hit)
-                    row += len(part.ids)
-                if changed:
-                    texts = text.to_pylist()
-                    for d, new in changed.items():
-                        texts[d] = new
-                    batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, text.type))
-                yield batch.filter(pa.array(keep))
-
-        docs = (saved(docs, "clean") if k else docs).mapInArrow(clean, docs.schema)
-    return docs
-
-
-def _cut(part: Slice, words: Words, doc: int, hit: np.ndarray) -> str:
-    """The document's text without its hit words."""
-    begin, end = int(part.offsets[doc]), int(part.offsets[doc + 1])
-    first = int(words.first[doc])
+    width, at = len(docs.columns), docs.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, places = batch.column(at), batch.column(width + 1)
+            batch = batch.select(list(range(width)))
+            rows = np.flatnonzero(places.value_lengths().to_numpy(zero_copy_only=False))
+            keep, texts = np.ones(len(text), bool), text.to_pylist() if len(rows) else []
+            for row in rows.tolist():
+                own = text.slice(row, 1)
+                part = next(slices(iter([pa.record_batch([own, own], ["id", "text"])])))
+                words = words_of(part, ALPHANUMERIC, lower=True)
+                hit = np.zeros(len(words.hash), bool)
+                hit[places[row].as_py()] = True
+                keep[row] = hit.mean() <= most_share
+                texts[row] = _cut(part, words, hit)
+            if len(rows):
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, text.type))
+            yield batch.filter(pa.array(keep))
+
+    return _searched(docs, benchmark, window, most_words).mapInArrow(clean, docs.schema)
+
+
+def _cut(part: Slice, words: Words, hit: np.ndarray) -> str:
+    """The text of a slice of one document without its hit words."""
     edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8)))
-    kept, at = [], begin
+    kept, at = [], 0
     for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-        kept.append(part.data[at : words.start[first + a]].tobytes())
-        at = int(words.end[first + b - 1])
-    kept.append(part.data[at:end].tobytes())
+        kept.append(part.data[at : words.start[a]].tobytes())
+        at = int(words.end[b - 1])
+    kept.append(part.data[at:].tobytes())
     return b"\n".join(kept).decode("utf-8")
 
 

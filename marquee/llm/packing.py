@@ -7,9 +7,11 @@ possible.
 
 Short pieces are dealt into groups of bounded size, and each group is packed by
 best-fit decreasing.  Dual-feasible functions give a lower bound on the sequences
-that a group needs.  A group that meets its bound is certified and done.  The others
+that a group needs.  A group that meets its bound with less than one sequence of
+room to spare is certified and done: no exchange can save it a sequence.  The others
 keep their full sequences, exchange the pieces of the rest with each other and
-are packed again, until all are certified or a round gains nothing.
+are packed again in larger groups, until all are certified or a round of the
+largest groups gains nothing.
 
 Only piece lengths, ids and check sums travel; texts and tokens never do.
 Defined results for odd rows: null and empty texts are just the end token; rows
@@ -34,7 +36,8 @@ from marquee.llm.encoder import TextEncoder
 from marquee.llm.tables import ids_and_texts, read_table, saved
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-_PLACED = f"{PIECE}, sequence_id long, offset long, settled boolean, excess long"
+_DOUBLINGS = 4  # rounds after which groups grow no more
+_PLACED = f"{PIECE}, sequence_id long, offset long, settled boolean, spare long"
 
 
 def cut_pieces(ids: bytes, capacity: int) -> list[tuple[int, int, int, int]]:
@@ -114,30 +117,31 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 20_000) -> DataFram
     full = pieces.where(F.col("length") == capacity).select(
         "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
-    done, open_, number, gap = [full], pieces.where(F.col("length") < capacity), 0, None
+    done, open_, number, gap = [full], pieces.where(F.col("length") < capacity), 0, 0
     while rows := open_.count():
-        groups = ceil(rows / group_rows)
+        groups = ceil(rows / (group_rows << min(number, _DOUBLINGS)))
 
         def place(key: tuple[int, int], part: pd.DataFrame) -> pd.DataFrame:
             lengths = part["length"].to_numpy()
             sequence, offset, used = best_fit_decreasing(lengths, capacity)
-            excess = len(used) - lower_bound(lengths, capacity)
+            certified = len(used) == lower_bound(lengths, capacity)
+            spare = len(used) - ceil(int(lengths.sum()) / capacity)
             part["sequence_id"] = (((int(key[0]) << 24) + int(key[1])) << 32) + sequence
             part["offset"] = offset
-            part["settled"] = (used[sequence] == capacity) | (excess == 0)
-            part["excess"] = np.where(np.arange(len(part)) == 0, excess, 0)
+            part["settled"] = (used[sequence] == capacity) | (certified and spare == 0)
+            part["spare"] = np.where(np.arange(len(part)) == 0, spare, 0)
             return part.drop(columns=["round", "group"]).astype({"doc_id": "Int64"})
 
         group = F.pmod(F.xxhash64("doc_id", "ids_crc32", F.lit(number)), F.lit(groups))
         dealt = open_.withColumns({"round": F.lit(number), "group": group})
         placed = saved(dealt.groupBy("round", "group").applyInPandas(place, _PLACED), "packed")
-        excess = placed.agg(F.sum("excess")).first()[0]
-        result = placed.drop("settled", "excess")
-        if excess == 0 or groups == 1 or gap is not None and excess >= gap:
+        spare = placed.agg(F.sum("spare")).first()[0]
+        result = placed.drop("settled", "spare")
+        if spare == 0 and placed.where("NOT settled").isEmpty() or groups == 1 or number > _DOUBLINGS and spare >= gap:
             return _all([*done, result])
-        done.append(placed.where("settled").drop("settled", "excess"))
+        done.append(placed.where("settled").drop("settled", "spare"))
         open_ = placed.where("NOT settled").select(*pieces.columns)
-        number, gap = number + 1, excess
+        number, gap = number + 1, spare
     return _all(done)
 
 

@@ -20,6 +20,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _random = np.random.Generator(np.random.PCG64(7))
 _BYTE_CODES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
+_PLACE_BITS = np.uint64(27)  # places in a slice; the other bits of a value decide which is smallest
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -65,6 +66,26 @@ def slices(batches: Iterator[pa.RecordBatch], most: int = SLICE_BYTES) -> Iterat
             first = last
 
 
+class RangeHashes:
+    """64-bit hashes of any ranges of a sequence of 64-bit values, each in constant time."""
+
+    def __init__(self, values: np.ndarray):
+        self._sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * _power("up", len(values)), out=self._sums[1:])
+
+    @classmethod
+    def of_bytes(cls, data: np.ndarray) -> RangeHashes:
+        return cls(_BYTE_CODES[data])
+
+    def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self._sums[end] - self._sums[start]) * _power("down", len(self._sums))[start])
+
+    def of_every(self, size: int) -> np.ndarray:
+        """The hash of the ``size`` values from each position on."""
+        count = max(0, len(self._sums) - size)
+        return mixed((self._sums[size:] - self._sums[:count]) * _power("down", count))
+
+
 @dataclass
 class Words:
     """All words of a slice: byte positions, hash, document number; ``first[d]`` starts document d."""
@@ -103,9 +124,7 @@ def words_of(part: Slice, letters: np.ndarray, lower: bool = False) -> Words:
     if lower:
         codes = codes.copy()
         codes[0x41:0x5B] = codes[0x61:0x7B]
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(codes[data] * _power("up", size), out=sums[1:])
-    value = mixed((sums[end] - sums[start]) * _power("down", size + 1)[start])
+    value = RangeHashes(codes[data]).of(start, end)
     first = np.searchsorted(start, part.offsets)
     return Words(start, end, value, np.repeat(np.arange(len(first) - 1), np.diff(first)), first)
 
@@ -117,3 +136,21 @@ def grams(hashes: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         value = value * _ODD + hashes[k : k + count]
     return mixed(value)
+
+
+def window_minima(values: np.ndarray, size: int) -> np.ndarray:
+    """Minimum of every ``size`` consecutive values."""
+    count = len(values) - size + 1
+    padded = np.full(-(-len(values) // size) * size, np.iinfo(np.uint64).max, np.uint64)
+    padded[: len(values)] = values
+    rows = padded.reshape(-1, size)
+    ahead = np.minimum.accumulate(rows, 1).ravel()
+    back = np.minimum.accumulate(rows[:, ::-1], 1)[:, ::-1].ravel()
+    return np.minimum(back[:count], ahead[size - 1 : size - 1 + count])
+
+
+def chosen_places(values: np.ndarray, size: int) -> np.ndarray:
+    """For every ``size`` consecutive values, the place of the smallest, the first of equals."""
+    place = np.arange(len(values), dtype=np.uint64)
+    low = window_minima(values >> _PLACE_BITS << _PLACE_BITS | place, size)
+    return (low & np.uint64((1 << int(_PLACE_BITS)) - 1)).astype(np.int64)
