@@ -21,7 +21,7 @@ an id is listed under an empty id; an empty benchmark leaves all documents clean
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
@@ -163,28 +163,42 @@ def _item_words(texts: list[str | None]) -> list[list[int]]:
     return out
 
 
-def automata(benchmark: DataFrame, window: int, most_words: int) -> Iterator[ItemAutomaton]:
-    """Automata that together hold all items, each of about ``most_words`` words at most."""
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text IS NOT NULL").distinct()
-    # A word and its separator take two bytes at least, so this bounds the words of all items.
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(1, ceil(size / 2 / most_words))
+def _items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), "text").where("text IS NOT NULL").distinct()
+
+
+def part_count(benchmark: DataFrame, most_words: int) -> int:
+    """Parts into which the items are cut; a word and its separator take two bytes at least."""
+    size = _items(benchmark).agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(1, ceil(size / 2 / most_words))
+
+
+def automata(benchmark: DataFrame, window: int, parts: int) -> Iterator[ItemAutomaton]:
+    """Automata that together hold all items."""
+    part = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
     for k in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == k).orderBy("item", "text").toPandas()
+        own = _items(benchmark).where(part == k).orderBy("item", "text").toPandas()
         yield ItemAutomaton(list(zip(own["item"], _item_words(list(own["text"])), strict=True)), window)
 
 
 _FOUND = "_words long, _hits array<int>, _items array<string>"
 
 
-def _searched(docs: DataFrame, benchmark: DataFrame, window: int, most_words: int) -> DataFrame:
-    """``docs`` with the number of words, the places of hit words and the matching items at the end."""
-    width, at = len(docs.columns), docs.columns.index("text")
+def _searched(
+    docs: DataFrame, benchmark: DataFrame, window: int, most_words: int, finish: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None
+) -> DataFrame:
+    """``docs`` with the number of words, the places of hit words and the matching items at the end.
+
+    ``finish`` turns the batches of the last automaton into rows like those of ``docs``.
+    """
+    width, at, plain = len(docs.columns), docs.columns.index("text"), docs.schema
     schema = T.StructType([*docs.schema.fields, *T._parse_datatype_string(_FOUND).fields])
-    for k, automaton in enumerate(automata(benchmark, window, most_words)):
+    parts = part_count(benchmark, most_words)
+    for k, automaton in enumerate(automata(benchmark, window, parts)):
         shared = docs.sparkSession.sparkContext.broadcast(automaton)
+        last = finish if k == parts - 1 else None
 
-        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], shared=shared, last=last) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 text = batch.column(at)
                 earlier = [batch.column(c) for c in range(width + 1, batch.num_columns)]
@@ -199,9 +213,10 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window: int, most_words: in
                         hits.append(sorted({*np.flatnonzero(hit).tolist(), *before[0]}))
                         items.append(sorted(names | set(before[1])))
                 new = [pa.array(sizes, pa.int64()), pa.array(hits, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))]
-                yield pa.record_batch([*batch.columns[:width], *new], schema.names)
+                found = pa.record_batch([*batch.columns[:width], *new], schema.names)
+                yield last(found) if last else found
 
-        docs = (saved(docs, "hits") if k else docs).mapInArrow(search, schema)
+        docs = (saved(docs, "hits") if k else docs).mapInArrow(search, plain if last else schema)
     return docs
 
 
@@ -231,25 +246,24 @@ def without_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, most_s
     """
     width, at = len(docs.columns), docs.columns.index("text")
 
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            text, places = batch.column(at), batch.column(width + 1)
-            batch = batch.select(list(range(width)))
-            rows = np.flatnonzero(places.value_lengths().to_numpy(zero_copy_only=False))
-            keep, texts = np.ones(len(text), bool), text.to_pylist() if len(rows) else []
-            for row in rows.tolist():
-                own = text.slice(row, 1)
-                part = next(slices(iter([pa.record_batch([own, own], ["id", "text"])])))
-                words = words_of(part, ALPHANUMERIC, lower=True)
-                hit = np.zeros(len(words.hash), bool)
-                hit[places[row].as_py()] = True
-                keep[row] = hit.mean() <= most_share
-                texts[row] = _cut(part, words, hit)
-            if len(rows):
-                batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, text.type))
-            yield batch.filter(pa.array(keep))
-
-    return _searched(docs, benchmark, window, most_words).mapInArrow(clean, docs.schema)
+    def clean(batch: pa.RecordBatch) -> pa.RecordBatch:
+        text, places = batch.column(at), batch.column(width + 1)
+        batch = batch.select(list(range(width)))
+        rows = np.flatnonzero(places.value_lengths().to_numpy(zero_copy_only=False))
+        keep, texts = np.ones(len(text), bool), text.to_pylist() if len(rows) else []
+        for row in rows.tolist():
+            own = text.slice(row, 1)
+            part = next(slices(iter([pa.record_batch([own, own], ["id", "text"])])))
+            words = words_of(part, ALPHANUMERIC, lower=True)
+            hit = np.zeros(len(words.hash), bool)
+            hit[places[row].as_py()] = True
+            keep[row] = hit.mean() <= most_share
+            texts[row] = _cut(part, words, hit)
+        if len(rows):
+            batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, text.type))
+        return batch.filter(pa.array(keep))
+
+    return _searched(docs, benchmark, window, most_words, clean)
 
 
 def _cut(part: Slice, words: Words, hit: np.ndarray) -> str:

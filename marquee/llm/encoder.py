@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker keeps; later new words are encoded each time they occur.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 _SPACES = re.compile(r" \s|\s ")
 

@@ -67,11 +67,13 @@ def _segments(plain: bytes) -> set[bytes]:
 
 def train_dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes, bytes]:
     """Dictionary contents ``(ordinary, toxic)`` from the plain texts of each class."""
-    used = [Counter(s for text in texts for s in _segments(text)) for texts in (toxic, ordinary)]
+    used = Counter(s for text in toxic for s in _segments(text))
+    used = {s: n for s, n in used.items() if n >= max(3, 0.05 * len(toxic))}
+    elsewhere = Counter(s for text in ordinary for s in _segments(text) if s in used)
     rate = len(ordinary) / max(1, len(toxic))
-    telling = [s for s, n in used[0].items() if n >= max(3, 0.05 * len(toxic)) and used[1][s] <= n * rate / 100]
+    telling = [s for s, n in used.items() if elsewhere[s] <= n * rate / 100]
     chosen: list[bytes] = []
-    for s in sorted(telling, key=lambda s: (-used[0][s], -len(s), s)):
+    for s in sorted(telling, key=lambda s: (-used[s], -len(s), s)):
         if not any(s in c or c in s for c in chosen):
             chosen.append(s)
     words = Counter(w for text in toxic + ordinary for w in set(text.split()))
@@ -139,7 +141,7 @@ def fit(texts: Iterable[str | None], labels: Iterable[int]) -> ToxicityModel:
     return ToxicityModel(ordinary, toxic, tuple(centre), tuple(scale), tuple(w))
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = 8000) -> ToxicityModel:
+def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = 6000) -> ToxicityModel:
     """Fit on at most ``most`` of the documents that have a ``toxic`` label."""
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = ids_and_texts(docs).join(bounded_sample(known, "doc_id", most), "doc_id").orderBy("doc_id").toPandas()
