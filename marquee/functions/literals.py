@@ -45,15 +45,28 @@ def normalize_literals(c: str | Column) -> Column:
     return F.regexp_replace(no_none, _HEX_ESCAPE, "$1\\\\u00$2")
 
 
+def trimmed(c: str | Column) -> Column:
+    """Text without surrounding white space, tabs and line breaks included."""
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
+
+
 def is_list_literal(c: str | Column) -> Column:
     """True when the trimmed text is bracketed like a complete list."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return t.startswith("[") & t.endswith("]")
 
 
 def _parse(c: str | Column, schema: T.DataType) -> Column:
+    """The cell as one list and nothing else.
+
+    The JSON reader stops after the first value it can read, so the cell is put
+    into an enclosing list of an enclosing object: text after the list then either
+    breaks the object or makes a second element, and both give NULL.
+    """
     cell = _col(c)
-    return F.when(is_list_literal(cell), F.from_json(normalize_literals(cell), schema))
+    whole = F.concat(F.lit('{"v":['), normalize_literals(cell), F.lit("]}"))
+    parsed = F.from_json(whole, T.StructType([T.StructField("v", T.ArrayType(schema))]))["v"]
+    return F.when(is_list_literal(cell) & (F.size(parsed) == 1), parsed[0])
 
 
 def decode_list(c: str | Column) -> Column:
@@ -86,7 +99,7 @@ def decode_records_where(
 
 def parse_bigint(c: str | Column) -> Column:
     """Trimmed text as a 64-bit integer; anything else (``1.5e6``, ``tt01``) is NULL."""
-    t = F.trim(_col(c))
+    t = trimmed(c)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
@@ -103,7 +116,7 @@ def extract_year(c: str | Column) -> Column:
 
 def first_as_int(c: str | Column) -> Column:
     """First element of a list literal such as ``[1990]`` as an int, else NULL."""
-    first = F.trim(F.get(decode_list(c), 0))
+    first = trimmed(F.get(decode_list(c), 0))
     return F.when(first.rlike(r"^[+-]?[0-9]+$"), first.try_cast("int"))
 
 

@@ -1,12 +1,15 @@
 """Cleaning jobs: load each raw export, write the cleaned table, report.
 
-Each job writes under the session's output folder (``overwrite``, so a rerun
-replaces the earlier output whole instead of appending) and returns what it
-wrote, read back.
+Each run writes its own folder ``<table>/run=<time>-<id>`` under the session's
+output folder and returns what it wrote, read back.  ``latest_clean`` finds the
+newest finished run, so a rerun replaces the table whole, jobs that run at the
+same time do not disturb each other, and earlier results stay readable.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from marquee.functions.literals import (
 from marquee.plans.common import data
 from marquee.sources.catalog import CinemaData
 from marquee.sources.sinks import write_csv, write_table
-from marquee.sources.storage import output_path
+from marquee.sources.storage import folders_in, fresh_name, is_committed, output_path
 from marquee.sources.tables import (
     CREDITS_COLUMNS,
     MOVIE_RECORD_COLUMNS,
@@ -37,9 +40,18 @@ def _cleaned(d: CinemaData, table: str) -> DataFrame:
 
 
 def write_cleaned(spark: SparkSession, root: str, table: str, target: str) -> DataFrame:
-    """Clean one table, replace its output, and read it back."""
-    write_table(_cleaned(data(spark, root), table), target, mode="overwrite")
-    return spark.read.parquet(target)
+    """Clean one table, write it as a new run under ``target``, and read it back."""
+    run = f"{target.rstrip('/')}/{fresh_name(f'run={time.time_ns():020d}')}"
+    write_table(_cleaned(data(spark, root), table), run)
+    return spark.read.parquet(run)
+
+
+def latest_clean(spark: SparkSession, target: str) -> DataFrame:
+    """The table of the newest run under ``target`` that was written to its end."""
+    finished = [r for r in folders_in(spark, target) if is_committed(spark, r)]
+    if not finished:
+        raise FileNotFoundError(f"no finished run under {target}")
+    return spark.read.parquet(max(finished))
 
 
 def _clean_job(table: str):
@@ -67,16 +79,10 @@ def merge_credit_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_all(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Write all five cleaned tables under ``target``; return their row counts."""
-    d = data(spark, root)
     counts = []
     for table in CLEAN_TABLES:
-        path = f"{target.rstrip('/')}/{table}"
-        write_table(_cleaned(d, table), path, mode="overwrite")
-        counts.append(
-            spark.read.parquet(path).agg(F.count("*").alias("n_rows")).select(
-                F.lit(table).alias("table_name"), "n_rows"
-            )
-        )
+        written = write_cleaned(spark, root, table, f"{target.rstrip('/')}/{table}")
+        counts.append(written.agg(F.count("*").alias("n_rows")).select(F.lit(table).alias("table_name"), "n_rows"))
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -61,6 +61,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of the folders directly under ``path``; none when it is missing."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [str(s.getPath()) for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished: its ``_SUCCESS`` marker exists."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")

@@ -7,9 +7,10 @@ folder, so a job that is stopped and started again resumes where it left off:
 
 * appended outputs use the file sink, whose commit log writes each batch's
   files exactly once;
-* running totals are stateful aggregations in complete mode, written by
-  ``foreachBatch`` as a whole-table overwrite, so a replayed batch rewrites
-  the same content instead of adding to it;
+* running totals write each batch's counts to a folder named by its batch id, and a
+  replay overwrites that folder; readers sum over the batches.  A batch is
+  aggregated per user before it meets the users table, so an account with a tenth
+  of all rows is one row per key in the join;
 * fragment appends write each batch to a folder named by its batch id, and a
   replay overwrites that folder.
 
@@ -19,7 +20,7 @@ returns; calling it again later processes only files that arrived since.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from marquee.operators import fragments as frag
-from marquee.operators.locations import with_location
+from marquee.operators.locations import per_location
 from marquee.operators.predicates import home_match
 from marquee.plans.catalog import join_catalog
+from marquee.plans.common import count_by_location, facet_counts
 from marquee.plans.domain import CINEMA_CITIES, LOCATION_ALIASES
 from marquee.sources.tables import (
     MOVIES_COLUMNS,
@@ -73,12 +75,13 @@ def run(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _overwrite_table(path: str, shape=None):
+def _keep_counts(raw: DataFrame, shape: Callable[[DataFrame], DataFrame], sink: str, checkpoint: str) -> None:
+    """Write the counts of each batch of ``raw`` beside those of the batches before."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = shape(batch) if shape else batch
-        out.write.mode("overwrite").parquet(path)
+        shape(batch).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
 
-    return write
+    run(raw.writeStream.foreachBatch(write), checkpoint)
 
 
 def clean_searches_stream(raw: DataFrame, sink: str, checkpoint: str) -> None:
@@ -87,50 +90,52 @@ def clean_searches_stream(raw: DataFrame, sink: str, checkpoint: str) -> None:
 
 
 def genre_counts_stream(raw: DataFrame, users: DataFrame, sink: str, checkpoint: str) -> None:
-    """Keep ``(location, term, n)`` genre mention counts at ``sink`` current."""
-    mentions = clean_searches(raw).select("user_id", F.explode_outer("genres").alias("term"))
-    counts = with_location(mentions, users).groupBy("location", "term").agg(F.count("*").alias("n"))
-    writer = counts.writeStream.outputMode("complete").foreachBatch(_overwrite_table(sink))
-    run(writer, checkpoint)
+    """Keep genre mention counts per location at ``sink`` current."""
+    _keep_counts(raw, lambda batch: facet_counts(clean_searches(batch), users, "genres"), sink, checkpoint)
+
+
+def read_genre_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """``(location, term, n)`` over all batches so far."""
+    return spark.read.parquet(sink).groupBy("location", "term").agg(F.sum("n").alias("n"))
 
 
 def home_rate_stream(raw: DataFrame, users: DataFrame, sink: str, checkpoint: str) -> None:
-    """Keep each location's home-city search rate at ``sink`` current."""
-    located = with_location(clean_searches(raw).select("user_id", "cities"), users)
-    match = home_match("location", "cities", LOCATION_ALIASES)
-    counts = located.groupBy("location").agg(F.count_if(match).alias("n_match"), F.count("*").alias("n"))
+    """Keep each location's searches and home-city searches at ``sink`` current."""
 
     def shape(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("share", F.try_divide(F.col("n_match").cast("double"), F.col("n")))
+        counts = facet_sets(clean_searches(batch), users)
+        match = home_match("location", "cities", LOCATION_ALIASES)
+        return counts.groupBy("location").agg(F.sum(F.when(match, F.col("n")).otherwise(0)).alias("n_match"), F.sum("n").alias("n"))
 
-    run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_table(sink, shape)), checkpoint)
+    _keep_counts(raw, shape, sink, checkpoint)
 
 
-def ticket_crosstab_stream(
-    tickets: DataFrame,
-    users: DataFrame,
-    sink: str,
-    checkpoint: str,
-    domain: Sequence[str] = CINEMA_CITIES,
-) -> None:
-    """Keep tickets per buyer location and cinema city at ``sink`` current, zero
-    cells included for every location seen so far."""
-    totals = (
-        with_location(tickets, users)
-        .groupBy("location", "city")
-        .agg(F.sum("number_of_tickets").alias("total"))
-    )
+def facet_sets(searches: DataFrame, users: DataFrame) -> DataFrame:
+    """``(location, cities, n)``: searches per location and list of wanted cities."""
+    return count_by_location(searches, users, ["cities"])
+
+
+def read_home_rate(spark: SparkSession, sink: str) -> DataFrame:
+    """``(location, n_match, n, share)`` over all batches so far."""
+    totals = spark.read.parquet(sink).groupBy("location").agg(F.sum("n_match").alias("n_match"), F.sum("n").alias("n"))
+    return totals.withColumn("share", F.try_divide(F.col("n_match").cast("double"), F.col("n")))
 
-    def shape(batch: DataFrame) -> DataFrame:
-        cells = batch.where(F.col("city").isin(*domain))
-        grid = batch.select("location").distinct().select(
-            "location", F.explode(F.array(*[F.lit(c) for c in domain])).alias("city")
-        )
-        return grid.join(cells, ["location", "city"], "left").select(
-            "location", "city", F.coalesce("total", F.lit(0)).cast("bigint").alias("total")
-        )
 
-    run(totals.writeStream.outputMode("complete").foreachBatch(_overwrite_table(sink, shape)), checkpoint)
+def ticket_crosstab_stream(tickets: DataFrame, users: DataFrame, sink: str, checkpoint: str) -> None:
+    """Keep tickets per buyer location and city at ``sink`` current."""
+    total = F.sum("number_of_tickets").alias("total")
+    _keep_counts(tickets, lambda batch: per_location(batch, users, ["city"], [(total, F.sum("total").alias("total"))]), sink, checkpoint)
+
+
+def read_ticket_crosstab(spark: SparkSession, sink: str, domain: Sequence[str] = CINEMA_CITIES) -> DataFrame:
+    """``(location, city, total)`` over all batches so far, zero cells included for every location."""
+    batches = spark.read.parquet(sink)
+    cells = batches.where(F.col("city").isin(*domain)).groupBy("location", "city").agg(F.sum("total").alias("total"))
+    cities = F.explode(F.array(*[F.lit(c) for c in domain])).alias("city")
+    grid = batches.select("location").distinct().select("location", cities)
+    return grid.join(cells, ["location", "city"], "left").select(
+        "location", "city", F.coalesce("total", F.lit(0)).cast("bigint").alias("total")
+    )
 
 
 def deploy_stream(
@@ -187,7 +192,10 @@ __all__ = [
     "deploy_stream",
     "genre_counts_stream",
     "home_rate_stream",
+    "read_genre_counts",
+    "read_home_rate",
     "read_streamed_fragments",
+    "read_ticket_crosstab",
     "run",
     "ticket_crosstab_stream",
 ]

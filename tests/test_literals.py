@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from marquee.functions import literals
 from marquee.functions.literals import (
     decode_list,
     decode_record_field,
@@ -100,3 +101,15 @@ def test_decoding_stays_in_the_jvm(spark):
     df = spark.createDataFrame([("['a']",)], "c string").select(decode_list("c"), decode_record_field("c"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_only_one_complete_list_decodes(spark):
+    cells = {
+        "['a']": ["a"], " \t['a']\n": ["a"], "['a'], ['b']": None, "['a'] tail": None, "['a'] tail]": None,
+        "['a'], 'w': ['b']": None, "['a']] , [['b']": None, "[]": [], "[": None, "['a', None]": ["a", None],
+    }
+    rows = spark.createDataFrame([(c,) for c in cells], "cell string")
+    got = {r.cell: r.v for r in rows.select("cell", literals.decode_list("cell").alias("v")).collect()}
+    assert got == cells
+    ids = spark.createDataFrame([("\t12\n",), ("1 2",)], "cell string")
+    assert [r[0] for r in ids.select(literals.parse_bigint("cell")).collect()] == [12, None]

@@ -6,11 +6,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from oracle import assert_same_bag
 from pyspark.sql import functions as F
 
 from marquee.operators import fragments as frag
-from marquee.plans import catalog, profiles, sales
+from marquee.plans import catalog, cleaning, profiles, sales, streams
 from marquee.sources.catalog import CinemaData
 from marquee.streaming import jobs
 
@@ -65,11 +66,11 @@ def test_genre_counts_and_home_rate_survive_restart(spark, sf001):
     jobs.genre_counts_stream(raw, d.users(), os.path.join(work, "genres"), os.path.join(work, "ck1"))
     jobs.home_rate_stream(raw, d.users(), os.path.join(work, "home"), os.path.join(work, "ck2"))
     assert_same_bag(
-        spark.read.parquet(os.path.join(work, "genres")).collect(),
+        jobs.read_genre_counts(spark, os.path.join(work, "genres")).collect(),
         profiles.facet_term_counts(spark, sf001, "genres").collect(),
     )
     assert_same_bag(
-        spark.read.parquet(os.path.join(work, "home")).select("location", "n_match", "n", "share").collect(),
+        jobs.read_home_rate(spark, os.path.join(work, "home")).select("location", "n_match", "n", "share").collect(),
         profiles.home_city_search_rate(spark, sf001).collect(),
     )
 
@@ -86,7 +87,7 @@ def test_ticket_crosstab_survives_restart(spark, sf001):
         arrive(f)
     jobs.ticket_crosstab_stream(tickets, d.users(), os.path.join(work, "x"), os.path.join(work, "ck"))
     assert_same_bag(
-        spark.read.parquet(os.path.join(work, "x")).collect(),
+        jobs.read_ticket_crosstab(spark, os.path.join(work, "x")).collect(),
         sales.ticket_city_crosstab(spark, sf001).collect(),
     )
 
@@ -106,3 +107,37 @@ def test_streamed_deployment_equals_batch_layout(spark, sf001):
     got = jobs.read_streamed_fragments(spark, root).collect()
     expected = frag.placements(catalog.build_catalog(spark, sf001)).collect()
     assert_same_bag(got, expected)
+
+
+STREAMED = [
+    (streams.stream_clean_searches, lambda s, d: CinemaData(s, d).searches()),
+    (streams.stream_genre_counts_by_location, lambda s, d: profiles.facet_term_counts(s, d, "genres")),
+    (streams.stream_home_match_rate, profiles.home_city_search_rate),
+    (streams.stream_ticket_crosstab, sales.ticket_city_crosstab),
+    (streams.stream_deploy_new_movies, lambda s, d: frag.placements(catalog.build_catalog(s, d))),
+]
+
+
+@pytest.mark.parametrize(("stream", "batch"), STREAMED, ids=lambda f: f.__name__)
+def test_jobs_read_folders_of_part_files_and_resume(spark, odd, stream, batch):
+    """Tables as folders to which files are added between two calls with one workspace."""
+    work = tempfile.mkdtemp(prefix="stream-job-")
+    root = os.path.join(work, "data")
+    for name in ("users", "tickets", "movies", "credits_1", "credits_2", "searches"):
+        table = spark.read.parquet(f"{odd}/{name}.parquet")
+        late = F.abs(F.xxhash64(*table.columns)) % 3 == 0 if name in ("tickets", "movies", "searches") else F.lit(False)
+        table.where(~late).repartition(3).write.parquet(f"{root}/{name}.parquet")
+        table.where(late).coalesce(1).write.parquet(f"{work}/late/{name}.parquet")
+    stream(spark, root, f"{work}/workspace").collect()
+    for name in ("tickets", "movies", "searches"):
+        spark.read.parquet(f"{work}/late/{name}.parquet").write.mode("append").parquet(f"{root}/{name}.parquet")
+    spark.catalog.clearCache()
+    assert_same_bag(stream(spark, root, f"{work}/workspace").collect(), batch(spark, root).collect())
+
+
+def test_cleaning_runs_leave_each_other_alone(spark, odd, scratch):
+    target = os.path.join(scratch, "clean-searches")
+    first = cleaning.write_cleaned(spark, odd, "searches", target)
+    second = cleaning.write_cleaned(spark, odd, "searches", target)
+    assert first.count() == second.count() == cleaning.latest_clean(spark, target).count()
+    assert cleaning.latest_clean(spark, target).inputFiles()[0] in second.inputFiles()
