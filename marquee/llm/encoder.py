@@ -16,7 +16,10 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker keeps; later new words are encoded each time they occur.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
+
+#: Texts or words that the tokenizer holds at once; its results are large while they last.
+ENCODED_AT_ONCE = 2000
 
 _SPACES = re.compile(r" \s|\s ")
 
@@ -44,7 +47,11 @@ class TextEncoder:
         return cls(Path(path).read_text(encoding="utf-8"))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        out: list[bytes] = []
+        for at in range(0, len(texts), ENCODED_AT_ONCE):
+            part = self._tokenizer.encode_batch_fast(texts[at : at + ENCODED_AT_ONCE], add_special_tokens=False)
+            out += [np.array(e.ids, "<u4").tobytes() for e in part]
+        return out
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is empty."""

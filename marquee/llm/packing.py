@@ -29,6 +29,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,20 +55,18 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     end = np.array([end_id], "<u4").tobytes()
 
-    def tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(shared.value)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                rows = [
-                    (doc, *piece)
-                    for doc, ids in zip(part["doc_id"], encoder.encode(list(part["text"])), strict=True)
-                    for piece in cut_pieces(ids + end, capacity)
-                ]
-                out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-                yield out.astype({"doc_id": "Int64"})
-
-    return ids_and_texts(docs).mapInPandas(tokenise, PIECE)
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
+                texts = encoder.encode(part.column(1).to_pylist())
+                rows = [(doc, *piece) for doc, ids in enumerate(texts) for piece in cut_pieces(ids + end, capacity)]
+                doc, piece, start, length, check = zip(*rows, strict=True)
+                columns = [part.column(0).take(pa.array(doc)), pa.array(piece, pa.int32()), *(pa.array(c, pa.int64()) for c in (start, length, check))]
+                yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+
+    return ids_and_texts(docs).mapInArrow(tokenise, PIECE)
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:

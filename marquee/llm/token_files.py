@@ -126,8 +126,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         place = TaskContext.get().partitionId()
         uri = f"{folder}/tokens-{place:06d}-{uuid.uuid4().hex}.zst"
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
+            for at in range(0, len(batch), 200):
+                part = batch.iloc[at : at + 200]
                 if writer is None:
                     system, path = _open(uri)
                     system.create_dir(os.path.dirname(path), recursive=True)
