@@ -61,6 +61,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
 def folders_in(spark: SparkSession, path: str) -> list[str]:
     """Full paths of the folders directly under ``path``; none when it is missing."""
     fs, p = _fs_and_path(spark, path)

@@ -34,6 +34,7 @@ from marquee.operators.predicates import home_match
 from marquee.plans.catalog import join_catalog
 from marquee.plans.common import count_by_location, facet_counts
 from marquee.plans.domain import CINEMA_CITIES, LOCATION_ALIASES
+from marquee.sources.storage import is_file
 from marquee.sources.tables import (
     MOVIES_COLUMNS,
     SEARCHES_COLUMNS,
@@ -56,7 +57,9 @@ def arrivals(
     fmt: str = "parquet",
 ) -> DataFrame:
     """Stream of rows from files landing in ``landing`` (optionally only those
-    whose name matches ``pattern``)."""
+    whose name matches ``pattern``).  A table that is a single file is read alone."""
+    if is_file(spark, landing):
+        landing, _, pattern = landing.rpartition("/")
     reader = spark.readStream.schema(schema).format(fmt)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
