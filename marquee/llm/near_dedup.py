@@ -13,8 +13,11 @@ probability of 4 in a million.
 No bucket is expanded into all its pairs.  Documents with equal sets are one
 member.  Each member is compared with the smallest of its bucket; then only
 members that are still in different components of a bucket are compared with each
-other, which leaves a bucket of near copies with next to nothing to do.  Joins on a
-bucket have a plain exchange on both sides, so Spark splits the large ones.
+other, which leaves a bucket of near copies with next to nothing to do.  What
+remains there are mostly near misses.  Shingles that no other open member has cannot
+be shared, and they bound the similarity from above: members and pairs whose bound
+is too low are settled without a comparison.  Joins on a bucket have a plain exchange
+on both sides, so Spark splits the large ones.
 
 Defined results for odd rows: null texts and texts without words have an empty set
 and are linked with nothing; rows without an id are left out; rows that share an id
@@ -125,9 +128,30 @@ def _components(pairs: DataFrame) -> DataFrame:
     return components(one_way.unionByName(one_way.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).unionByName(loops.select("src", F.col("src").alias("dst"))))
 
 
-def _sizes_allow(percent: int) -> Column:
-    """Sets that differ more in size than this cannot be similar enough."""
-    return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+def _open_members(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of buckets with several components and more than the pairs compared already."""
+    placed = members.join(_components(links), "member", "left").withColumn("component", F.coalesce("component", "member"))
+    leading = (
+        placed.groupBy("bucket", "component").agg(F.count("*").alias("size"), F.min("n").alias("smallest"))
+        .groupBy("bucket").agg(
+            F.max(F.struct("size", "component")).alias("lead"), F.count("*").alias("parts"), F.sum("size").alias("size"), F.min("smallest").alias("smallest")
+        )
+        .where("parts > 1 AND size > 2").select("bucket", F.col("lead.component").alias("lead"), "smallest")
+    )
+    return saved(placed.join(leading, "bucket"), "open-members")
+
+
+def _sharable(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(member, common)``: how many shingles of each member some other member has as well."""
+    shingles = sets.join(members.select("member").distinct(), "member").select("member", F.explode("shingles").alias("shingle"))
+    single = shingles.groupBy("shingle").agg(F.count("*").alias("times"), F.min("member").alias("member")).where("times = 1")
+    own = single.groupBy("member").agg(F.count("*").alias("own"))
+    return members.select("member", "n").distinct().join(own, "member", "left").select("member", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
+def _within_reach(common: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets of these sizes in sum are similar enough if they share ``common`` shingles."""
+    return (100 + percent) * common >= percent * sizes
 
 
 def link_similar(
@@ -137,8 +161,11 @@ def link_similar(
     known = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
     sketched = saved(sketches(known, shingle, bands, rows), "sketches")
     filled = sketched.where("n_shingles > 0")
-    sets_of = filled.groupBy("s1", "s2").agg(
-        F.min("doc_id").alias("member"), F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands")
+    sets_of = saved(
+        filled.groupBy("s1", "s2").agg(
+            F.min("doc_id").alias("member"), F.any_value("n_shingles").alias("n"), F.any_value("bands").alias("bands")
+        ),
+        "distinct-sets",
     )
     all_members = sets_of.select("member", "n", F.explode("bands").alias("bucket"))
     shared = all_members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("member").alias("first")).where("size > 1")
@@ -147,22 +174,16 @@ def link_similar(
 
     stars = members.where("member <> first").select(F.col("first").alias("a"), F.col("member").alias("b")).distinct()
     links = saved(_similar(stars, full, percent), "links")
-    found = _components(links)
-
-    placed = members.join(found, "member", "left").withColumn("component", F.coalesce("component", "member"))
-    leading = (
-        placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
-        .groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("lead"), F.count("*").alias("parts"))
-        .where("parts > 1").select("bucket", F.col("lead.component").alias("lead"))
-    )
-    split = saved(placed.join(leading, "bucket"), "split-buckets")
-    strays = split.where("component <> lead").select("bucket", F.col("member").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("of_a"))
-    others = split.select("bucket", F.col("member").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("of_b"), "lead", "first")
+    still_open = _open_members(members, links)
+    near = still_open.join(_sharable(still_open, full), "member").where(_within_reach(F.col("common"), F.col("n") + F.col("smallest"), percent))
+    near = saved(near, "near-members")
+    a, b = (near.select("bucket", "lead", "first", *(F.col(c).alias(f"{c}_{side}") for c in ("member", "n", "common", "component"))) for side in "ab")
     untested = (
-        strays.join(others, "bucket")
-        .where((F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("lead")) | (F.col("a") < F.col("b"))))
-        .where((F.col("a") != F.col("first")) & (F.col("b") != F.col("first")) & _sizes_allow(percent))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        a.where("component_a <> lead").join(b.drop("lead", "first"), "bucket")
+        .where((F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("lead")) | (F.col("member_a") < F.col("member_b"))))
+        .where((F.col("member_a") != F.col("first")) & (F.col("member_b") != F.col("first")))
+        .where(_within_reach(F.least("common_a", "common_b"), F.col("n_a") + F.col("n_b"), percent))
+        .select(F.least("member_a", "member_b").alias("a"), F.greatest("member_a", "member_b").alias("b"))
         .distinct()
     )
     late = saved(_similar(untested, full, percent), "late-links")
