@@ -64,15 +64,11 @@ class TextEncoder:
         apart, known = set(whole), self._known
         words = {i: self._words(t) for i, t in enumerate(texts) if i not in apart}
         new = [w for w in set().union(*words.values()) if w not in known]
-        ids_of = dict(zip(new, self._encode(new), strict=True))
-        if len(known) + len(new) <= CACHED_WORDS:
-            known.update(ids_of)
-            ids_of = known
-        else:
-            for own in words.values():
-                ids_of.update((w, known[w]) for w in own if w in known)
+        known.update(zip(new, self._encode(new), strict=True))
         for i, own in words.items():
-            out[i] = b"".join([ids_of[w] for w in own])
+            out[i] = b"".join([known[w] for w in own])
+        for w in new[max(0, len(new) - max(0, len(known) - CACHED_WORDS)) :]:
+            del known[w]
         return out
 
     def _words(self, text: str) -> list[str]:
