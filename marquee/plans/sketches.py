@@ -9,7 +9,7 @@ already distributed and cheaper than it is worth to approximate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.locations import per_location, with_location
@@ -39,9 +39,9 @@ def approx_top_actors(spark: SparkSession, root: str, min_share: float = 0.01) -
         F.col("actor").isNotNull()
     )
     counts = per_location(names, d.users(), ["actor"], [(F.count("*").alias("n"), F.sum("n").alias("n"))])
-    total = F.sum("n").over(Window.partitionBy("location"))
+    totals = counts.groupBy("location").agg(F.sum("n").alias("m"))
     return (
-        counts.withColumn("m", total)
+        counts.join(totals, "location")
         .where(F.col("n") >= F.lit(min_share) * F.col("m"))
         .select("location", "actor", F.col("n").alias("n_est"))
     )
