@@ -1,16 +1,17 @@
 """Toxicity scores from compression distance.
 
 Two zstandard dictionaries are trained on labelled text, one on toxic and one
-on ordinary documents.  A text is read in windows of a few words; each window is
-compressed with both, and the bytes the toxic dictionary saves are its margin.
-A document's largest margins become a probability through a logistic curve
+on ordinary documents.  A text is read word by word and in windows of a few words; each
+is compressed with both, and the bytes the toxic dictionary saves are its margin.
+A document's largest and mean margins become a probability through a logistic curve
 calibrated on labelled documents that took no part in training.
 
-Both dictionaries end in the same frequent words, so ordinary text compresses
-alike with either.  Before them, the toxic one holds the segments (a word or the
-beginning of one) that toxic documents use far more often than others; the
-ordinary one holds three-byte fragments of the same segments, so that only a
-longer match makes a difference.
+The toxic dictionary holds the segments (a word or the beginning of one) that toxic
+documents use far more often than ordinary ones.  A segment needs a few toxic
+documents, not a share of them, so the wording of a small language or theme counts
+like that of a large one.  The ordinary dictionary holds frequent words of ordinary
+documents in their place.  Both end in the same ordinary words, so ordinary text
+compresses alike with either.
 
 The model is fitted on at most ``most`` labelled documents, picked by a hash of
 their id; every document is scored whole.  Scoring is one pass without a
@@ -21,10 +22,14 @@ never trained on; without any toxic training document every score is 0.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import islice
+from math import log
 
 import numpy as np
 import pandas as pd
@@ -37,9 +42,17 @@ from marquee.llm.tables import bounded_sample, fold, ids_and_texts, read_table
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _SHORTEST, _LONGEST = 5, 12  # bytes of a segment, its leading space included
-_SHARED_WORDS = 6000
-_TELLING_WORDS = 400
+_FEWEST = 3  # toxic documents that use a segment
+_COPIED = 8  # words that two texts share only where one copies the other
+_COUNTED = 4  # uses of a segment in one document, so that no single text decides
+_CONTRAST = 8  # times as many uses in a toxic document as in an ordinary one
+_SHARED_WORDS = 2000
 _WINDOW = 100  # bytes, rounded up to whole words
+_FEATURES = 6
+_REMEMBERED = 1 << 17  # words whose margin a task keeps
+# Both dictionaries end in it and every window begins with it: a window that shrinks
+# by a byte or two would otherwise be stored as it is, with a margin of 0.
+_LEAD = bytes([1, 2, 3, 4, 5, 6, 7, 11]) * 4
 
 
 @dataclass(frozen=True)
@@ -57,40 +70,79 @@ def _plain(text: str | None) -> bytes:
     return b" " + b" ".join(_WORD.findall((text or "").encode("utf-8", "replace").lower())) + b" "
 
 
-def _segments(plain: bytes) -> set[bytes]:
-    found = set()
-    for word in set(plain.split()):
+def _segments(plain: bytes) -> Counter[bytes]:
+    """How often a text uses each segment, up to the counted number."""
+    found: Counter[bytes] = Counter()
+    for word, n in Counter(plain.split()).items():
         spaced = b" " + word + b" "
-        found.update(spaced[:k] for k in range(_SHORTEST, min(len(spaced), _LONGEST) + 1))
-    return found
+        for k in range(_SHORTEST, min(len(spaced), _LONGEST) + 1):
+            found[spaced[:k]] += n
+    return Counter({s: min(n, _COUNTED) for s, n in found.items()})
+
+
+def _without_copies(texts: list[bytes]) -> Iterator[bytes]:
+    """Texts without the runs of words that an earlier one has, so that copies are no evidence."""
+    seen: set[int] = set()
+    for text in texts:
+        words = text.split()
+        runs = [hash(tuple(words[k : k + _COPIED])) for k in range(len(words) - _COPIED + 1)]
+        copied = {k + i for k, run in enumerate(runs) if run in seen for i in range(_COPIED)}
+        seen.update(runs)
+        yield b" ".join(w for k, w in enumerate(words) if k not in copied)
+
+
+def telling_segments(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """Segments typical of toxic texts, the strongest first; none is part of another."""
+    uses: Counter[bytes] = Counter()
+    texts: Counter[bytes] = Counter()
+    for text in _without_copies(toxic):
+        own = _segments(text)
+        uses.update(own)
+        texts.update(own.keys())
+    elsewhere = dict.fromkeys((s for s, n in texts.items() if n >= _FEWEST), 0)
+    for text in ordinary:
+        for s, n in _segments(text).items():
+            if s in elsewhere:
+                elsewhere[s] += n
+    # Among many candidates some are rare strings that met in toxic texts by chance.
+    enough, evidence = 2 * log(max(2, len(elsewhere))), {}
+    for s, n in elsewhere.items():
+        contrast = uses[s] / len(toxic) * max(1, len(ordinary)) / (n + 0.5)
+        if contrast >= _CONTRAST and texts[s] * log(contrast) >= enough:
+            evidence[s] = uses[s] * log(contrast)
+    chosen: list[bytes] = []
+    for s in sorted(evidence, key=lambda s: (-evidence[s], -len(s), s)):
+        if not any(s in c or c in s for c in chosen):
+            chosen.append(s)
+    return chosen
 
 
 def train_dictionaries(toxic: list[bytes], ordinary: list[bytes]) -> tuple[bytes, bytes]:
     """Dictionary contents ``(ordinary, toxic)`` from the plain texts of each class."""
-    used = Counter(s for text in toxic for s in _segments(text))
-    used = {s: n for s, n in used.items() if n >= max(3, 0.05 * len(toxic))}
-    elsewhere = Counter(s for text in ordinary for s in _segments(text) if s in used)
-    rate = len(ordinary) / max(1, len(toxic))
-    telling = [s for s, n in used.items() if elsewhere[s] <= n * rate / 100]
-    chosen: list[bytes] = []
-    for s in sorted(telling, key=lambda s: (-used[s], -len(s), s)):
-        if not any(s in c or c in s for c in chosen):
-            chosen.append(s)
-    words = Counter(w for text in toxic + ordinary for w in set(text.split()))
-    frequent = sorted(words, key=lambda w: (-words[w], w))[:_SHARED_WORDS]
-    shared = b" " + b" ".join(reversed([w for w in frequent if not any(c.strip() in w for c in chosen)])) + b" "
-    built_on = [w for w in sorted(words, key=lambda w: (-words[w], w)) if any(c in b" " + w for c in chosen)]
-    whole = b" ".join(reversed(built_on[:_TELLING_WORDS])) + b"\0".join(reversed(chosen))
-    parts = b"\0".join(s[k : k + 3] for s in chosen for k in range(len(s) - 2))
-    size = max(len(whole), len(parts))
-    return parts.rjust(size, b"\0") + shared, whole.rjust(size, b"\0") + shared
+    telling = telling_segments(toxic, ordinary)
+    words = Counter(w for text in ordinary for w in set(text.split()))
+    stems = [s.strip() for s in telling]
+    usual = (w for w in sorted(words, key=lambda w: (-words[w], w)) if not any(s in w for s in stems))
+    shared = b" ".join(reversed(list(islice(usual, _SHARED_WORDS))))
+    own = b"\0".join(reversed(telling))
+    instead = shared[max(0, len(shared) - len(own)) :].rjust(len(own), b"\0")
+    end = b" " + shared + b" " + _LEAD
+    return instead + end, own + end
 
 
 def _compressors(model_ordinary: bytes, model_toxic: bytes) -> list[zstandard.ZstdCompressor]:
     made = []
     for content in (model_ordinary, model_toxic):
         settings = zstandard.ZstdCompressionParameters.from_level(
-            3, source_size=_WINDOW, dict_size=len(content), min_match=3, strategy=zstandard.STRATEGY_BTOPT, write_content_size=0
+            3,
+            source_size=_WINDOW,
+            dict_size=len(content),
+            min_match=3,
+            strategy=zstandard.STRATEGY_BTOPT,
+            search_log=6,
+            chain_log=17,
+            hash_log=17,
+            write_content_size=0,
         )
         dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=settings)
@@ -98,28 +150,53 @@ def _compressors(model_ordinary: bytes, model_toxic: bytes) -> list[zstandard.Zs
     return made
 
 
-def _features(plain: bytes, compressors: list[zstandard.ZstdCompressor]) -> list[float]:
-    """Largest margin, sum of the three largest, and mean margin of a text's windows."""
-    ordinary, toxic = (c.compress for c in compressors)
-    margins, at, last = [], 0, len(plain) - 1
-    while at < last:
-        end = plain.find(b" ", at + _WINDOW)
-        end = last if end < 0 else end
-        window = plain[at : end + 1]
-        margins.append(len(ordinary(window)) - len(toxic(window)))
-        at = end
-    if not margins:
-        return [0.0, 0.0, 0.0]
-    top = sorted(margins)[-3:]
-    return [float(top[-1]), float(sum(top)), sum(margins) / len(margins)]
+def _reader(model_ordinary: bytes, model_toxic: bytes) -> Callable[[str | None], list[float]]:
+    """A function from a text to its features.
+
+    They are the largest margin, the sum of the three largest and the mean margin,
+    first of single words and then of windows.
+    """
+    ordinary, toxic = (c.compress for c in _compressors(model_ordinary, model_toxic))
+
+    def margin(part: bytes) -> int:
+        part = _LEAD + part
+        return len(ordinary(part)) - len(toxic(part))
+
+    # A word without four bytes in common with the toxic wording gains nothing from it.
+    wording = model_toxic[: len(model_toxic) - len(os.path.commonprefix([model_ordinary[::-1], model_toxic[::-1]]))].split(b"\0")
+    akin = re.compile(b"|".join(sorted({re.escape(s[k : k + 4]) for s in wording for k in range(len(s) - 3)})) or b"(?!)").search
+
+    @lru_cache(_REMEMBERED)
+    def of_word(word: bytes) -> int:
+        spaced = b" " + word + b" "
+        return margin(spaced) if akin(spaced) else 0
+
+    def features(text: str | None) -> list[float]:
+        plain = _plain(text)
+        windows, at, last = [], 0, len(plain) - 1
+        while at < last:
+            end = plain.find(b" ", at + _WINDOW)
+            end = last if end < 0 else end
+            windows.append(margin(plain[at : end + 1]))
+            at = end
+        out = []
+        for margins in ([of_word(word) for word in plain.split()], windows):
+            top = sorted(margins)[-3:] or [0]
+            out += [float(top[-1]), float(sum(top)), sum(margins) / max(1, len(margins))]
+        return out
+
+    return features
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights of a lightly penalised logistic regression, by Newton steps."""
+    """Weights of a lightly penalised logistic regression, by Newton steps that never raise the loss."""
+    loss = lambda w: np.logaddexp(0, x @ w).sum() - y @ (x @ w) + 0.05 * w @ w
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         step = np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(len(w)), x.T @ (y - p) - 0.1 * w)
+        while np.abs(step).max() >= 1e-6 and loss(w + step) > loss(w):
+            step /= 2
         w += step
         if np.abs(step).max() < 1e-6:
             break
@@ -128,15 +205,15 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def fit(texts: Iterable[str | None], labels: Iterable[int]) -> ToxicityModel:
     """Train dictionaries on two thirds of the documents and calibrate on the rest."""
-    plain, y = [_plain(t) for t in texts], np.array(list(labels), float)
+    texts, y = list(texts), np.array(list(labels), float)
     learn = np.arange(len(y)) % 3 != 0
-    pick = lambda k: [t for t, own, label in zip(plain, learn, y, strict=True) if own and label == k]
+    pick = lambda k: [_plain(t) for t, own, label in zip(texts, learn, y, strict=True) if own and label == k]
     ordinary, toxic = train_dictionaries(pick(1), pick(0))
     if not y.any():
-        return ToxicityModel(ordinary, toxic, (0.0,) * 3, (1.0,) * 3, (0.0, 0.0, 0.0, -30.0))
-    compressors = _compressors(ordinary, toxic)
-    x = np.array([_features(t, compressors) for t, own in zip(plain, learn, strict=True) if not own]).reshape(-1, 3)
-    centre, scale = (x.mean(0), x.std(0) + 1e-9) if len(x) else (np.zeros(3), np.ones(3))
+        return ToxicityModel(ordinary, toxic, (0.0,) * _FEATURES, (1.0,) * _FEATURES, (0.0,) * _FEATURES + (-30.0,))
+    features = _reader(ordinary, toxic)
+    x = np.array([features(t) for t, own in zip(texts, learn, strict=True) if not own]).reshape(-1, _FEATURES)
+    centre, scale = (x.mean(0), x.std(0) + 1e-9) if len(x) else (np.zeros(_FEATURES), np.ones(_FEATURES))
     w = _logistic(np.column_stack([(x - centre) / scale, np.ones(len(x))]), y[~learn])
     return ToxicityModel(ordinary, toxic, tuple(centre), tuple(scale), tuple(w))
 
@@ -149,11 +226,11 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, most: int = 6000) -> Toxic
 
 
 def _scorer(model: ToxicityModel) -> Callable[[Iterable[str | None]], np.ndarray]:
-    compressors = _compressors(model.ordinary, model.toxic)
+    features = _reader(model.ordinary, model.toxic)
 
     def score(texts: Iterable[str | None]) -> np.ndarray:
-        x = np.array([_features(_plain(t), compressors) for t in texts]).reshape(-1, 3)
-        z = ((x - model.centre) / model.scale) @ np.array(model.weights[:3]) + model.weights[3]
+        x = np.array([features(t) for t in texts]).reshape(-1, _FEATURES)
+        z = ((x - model.centre) / model.scale) @ np.array(model.weights[:-1]) + model.weights[-1]
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
     return score

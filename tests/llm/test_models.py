@@ -32,6 +32,23 @@ def test_toxic_texts_score_higher(spark):
     assert clean.columns == rows.columns and clean.count() == sum(s < 0.5 for s in scores.values())
 
 
+def test_toxic_wording_of_a_small_language_counts():
+    """One toxic text in thirty is in a second made-up language, with invented slurs of its own."""
+    source = random.Random(5)
+
+    def text(small, toxic):
+        words = ["".join(source.choices("klmnopqrst" if small else "abcdefghij", k=source.randint(3, 8))) for _ in range(80)]
+        for _ in range(5 * toxic):
+            words.insert(source.randrange(len(words)), source.choice(["uvuzwyx", "yxwuvzu"] if small else ["zorgwump", "quixblat"]))
+        return " ".join(words)
+
+    kinds = [(source.random() < 1 / 30, source.random() < 1 / 2) for _ in range(1200)]
+    model = toxicity.fit([text(*kind) for kind in kinds], [int(toxic) for _, toxic in kinds])
+    score = toxicity._scorer(model)
+    assert (score([text(True, True) for _ in range(40)]) >= 0.5).sum() >= 36
+    assert (score([text(True, False) for _ in range(40)]) < 0.5).sum() >= 36
+
+
 def test_toxicity_of_odd_rows(spark):
     odd = odd_table(spark)
     for model in (toxicity.fit([], []), toxicity.fit(["a b c"] * 9, [0] * 9), toxicity.fit(*zip(*labelled(40, 3), strict=True))):
