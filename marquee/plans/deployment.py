@@ -18,7 +18,7 @@ from marquee.operators.fragments import DEFAULT_LAYOUT, Site
 from marquee.plans.catalog import catalog_of
 from marquee.plans.common import data
 from marquee.plans.domain import LOCATION_ALIASES
-from marquee.plans.profiles import earliest_years, searched_cities
+from marquee.plans.profiles import earliest_years, frequent_by_location, searched_cities
 from marquee.sources.storage import fresh_name, output_path
 
 
@@ -117,12 +117,13 @@ def derive_layout(
     sites: Sequence[str],
     aliases: dict[str, str] = LOCATION_ALIASES,
 ) -> DataFrame:
-    """Propose each site's year bound and city set from the search profile.
+    """Propose each site's year bound, city set and columns from the search profile.
 
     A site serves its own location and the locations aliased to it.  Its year
     bound is the earliest start year those locations search for, and its city
-    set is every cinema city they search.  The result is a small table to
-    review before it becomes a layout.
+    set is every cinema city they search.  Its columns are those every site has,
+    and the actors or the director where these locations often search for one by
+    name.  The result is a small table to review before it becomes a layout.
     """
     served = F.coalesce(
         F.try_element_at(F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv]), F.col("location")),
@@ -131,14 +132,24 @@ def derive_layout(
     years = earliest_years(searches, users).select(served.alias("site"), "min_year")
     cities = searched_cities(searches, users).select(served.alias("site"), F.explode("cities").alias("city"))
     cities = cities.where(F.col("city").isin(*sites))
+    named = [
+        frequent_by_location(searches, users, facet)
+        .where(F.col("term").isNotNull())
+        .select(served.alias("site"), F.lit(facet).alias("facet"))
+        for facet in ("actors", "director")
+    ]
+    extra = named[0].unionByName(named[1]).groupBy("site").agg(F.array_sort(F.collect_set("facet")).alias("extra"))
+    base = F.array(*[F.lit(c) for c in frag.BASE_COLUMNS])
     by_site = (
         years.groupBy("site").agg(F.min("min_year").alias("min_year"))
         .join(cities.groupBy("site").agg(F.array_sort(F.collect_set("city")).alias("cities")), "site", "left")
+        .join(extra, "site", "left")
+        .select("site", "min_year", "cities", F.concat(base, F.coalesce("extra", F.array().cast("array<string>"))).alias("columns"))
     )
     return by_site.where(F.col("site").isin(*sites))
 
 
 def derive_site_layout(spark: SparkSession, root: str) -> DataFrame:
-    """Each site's proposed year bound and city set, from the search findings."""
+    """Each site's proposed year bound, city set and columns, from the search findings."""
     d = data(spark, root)
     return derive_layout(d.searches(), d.users(), [s.name for s in DEFAULT_LAYOUT])

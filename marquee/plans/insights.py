@@ -3,13 +3,16 @@ recommendations, inferred locations and the full per-location report."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.locations import known_locations, with_location
+from marquee.operators.locations import known_locations, per_location, with_location
 from marquee.operators.ranking import count_order, top_k
+from marquee.plans import catalog, matching, profiles, sales
 from marquee.plans.common import data, facet_counts
 from marquee.plans.domain import CINEMA_CITIES, LOCATION_ALIASES
 from marquee.plans.profiles import frequent_by_location, location_profile
@@ -147,8 +150,53 @@ def prediction_accuracy(searches: DataFrame, tickets: DataFrame, users: DataFram
     ).withColumn("accuracy", F.col("n_right") / F.col("n_users"))
 
 
+# Jobs with one or more rows per location, and the columns that say what a row is about.
+LOCATION_FINDINGS = (
+    (profiles.home_city_search_rate, ()),
+    (profiles.searched_cities_per_location, ()),
+    (profiles.never_searched_cities, ()),
+    (profiles.city_coverage_matrix, ("city",)),
+    (profiles.genre_share_by_location, ("term",)),
+    (profiles.ranked_genres_by_location, ("term",)),
+    (profiles.frequent_actors_by_location, ("term",)),
+    (profiles.frequent_directors_by_location, ("term",)),
+    (profiles.top_directors_by_location, ("term",)),
+    (profiles.dominant_director_share, ("term",)),
+    (profiles.english_search_rates, ()),
+    (profiles.list_size_histogram, ("list_size",)),
+    (profiles.genre_by_list_size, ("list_size", "term")),
+    (profiles.frequent_genre_pairs, ("combination",)),
+    (profiles.drama_cooccurring_genres, ()),
+    (sales.ticket_city_crosstab, ("city",)),
+    (sales.ticket_city_shares, ("city",)),
+    (sales.genre_ticket_share_by_location, ("genre",)),
+    (catalog.catalog_age_coverage, ()),
+    (matching.search_match_counts, ()),
+    (matching.site_search_coverage, ("site",)),
+)
+
+
+def as_findings(rows: DataFrame, about: Sequence[str] = (), prefix: str = "") -> DataFrame:
+    """``(location, finding, about, value)``: one row per value column of ``rows``."""
+    subject = F.lit(None)
+    if about:
+        subject = F.col(about[0]) if len(about) == 1 else F.concat_ws(", ", *[F.col(c).cast("string") for c in about])
+    values = [c for c in rows.columns if c not in ("location", *about)]
+    pairs = F.array(*[F.struct(F.lit(prefix + c).alias("finding"), F.col(c).cast("string").alias("value")) for c in values])
+    return (
+        rows.where(F.col("location").isNotNull())
+        .select("location", subject.cast("string").alias("about"), F.inline(pairs))
+        .select("location", "finding", "about", "value")
+    )
+
+
 def search_insights_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every per-location finding as one long table ``(location, finding, value)``."""
+    """Every per-location finding on searches, tickets and the catalog as one long table.
+
+    ``(location, finding, about, value)``: ``about`` names the city, term, list
+    size or site that a finding is on, and is null where the finding is on the
+    location as a whole or on searches without a preference.
+    """
     d = data(spark, root)
     searches, users = d.searches(), d.users()
     profile = location_profile(searches, users)
@@ -158,10 +206,9 @@ def search_insights_report(spark: SparkSession, root: str) -> DataFrame:
         count_order(),
         1,
     ).select("location", F.col("term").alias("top_director"))
-    tickets = with_location(d.tickets(), users).groupBy("location").agg(
-        F.coalesce(F.sum("number_of_tickets"), F.lit(0)).alias("tickets")
-    )
-    wide = profile.join(directors, "location", "left").join(tickets, "location", "left")
-    findings = [c for c in wide.columns if c != "location"]
-    pairs = F.array(*[F.struct(F.lit(c).alias("finding"), F.col(c).cast("string").alias("value")) for c in findings])
-    return wide.select("location", F.inline(pairs))
+    tickets = per_location(d.tickets(), users, [], [(F.sum("number_of_tickets").alias("tickets"), F.sum("tickets").alias("tickets"))])
+    wide = profile.join(tickets, "location", "full").join(directors, "location", "left").fillna(0, ["n_searches", "tickets"])
+    report = as_findings(wide)
+    for job, about in LOCATION_FINDINGS:
+        report = report.unionByName(as_findings(job(spark, root), about, f"{job.__name__}."))
+    return report

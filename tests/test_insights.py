@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from marquee.plans import insights
+from marquee.operators.fragments import BASE_COLUMNS
+from marquee.plans import deployment, insights, profiles
 from marquee.sources.catalog import CinemaData
 
 
@@ -52,3 +53,25 @@ def test_report_has_every_finding_per_location(spark, sf001):
     for r in rows:
         per_loc[r["location"]].add(r["finding"])
     assert per_loc and all({"n_searches", "home_share", "top_genre", "tickets"} <= f for f in per_loc.values())
+
+
+def test_report_holds_the_rows_of_every_job(spark, sf001):
+    rows = insights.search_insights_report(spark, sf001).collect()
+    jobs = {r["finding"].split(".")[0] for r in rows if "." in r["finding"]}
+    # No genre pair is frequent enough in this small drop.
+    assert jobs >= {job.__name__ for job, _ in insights.LOCATION_FINDINGS} - {"frequent_genre_pairs"}
+    got = {(r["location"], r["value"]) for r in rows if r["finding"] == "never_searched_cities.city"}
+    assert got == {tuple(r) for r in profiles.never_searched_cities(spark, sf001).collect()}
+
+
+def test_derived_layout_has_columns(spark, sf001):
+    d = CinemaData(spark, sf001)
+    named = {
+        facet: {r["location"] for r in profiles.frequent_by_location(d.searches(), d.users(), facet).where("term IS NOT NULL").collect()}
+        for facet in ("actors", "director")
+    }
+    rows = deployment.derive_site_layout(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert tuple(r["columns"][: len(BASE_COLUMNS)]) == BASE_COLUMNS
+        assert {f for f, found in named.items() if r["site"] in found} <= set(r["columns"][len(BASE_COLUMNS) :]) <= {"actors", "director"}
