@@ -7,11 +7,11 @@ possible.
 
 Short pieces are dealt into groups of bounded size, and each group is packed by
 best-fit decreasing.  Dual-feasible functions give a lower bound on the sequences
-that a group needs.  A group that meets its bound with less than one sequence of
-room to spare is certified and done: no exchange can save it a sequence.  The others
-keep their full sequences, exchange the pieces of the rest with each other and
-are packed again in larger groups, until all are certified or a round of the
-largest groups gains nothing.
+that a group needs, and that all open pieces need together.  A group that meets its own
+bound and takes no more than its share of the common one is certified: all its
+sequences but the emptiest are done.  The other groups keep their full sequences only.
+What is open is dealt into new and larger groups and packed again, until one group
+holds it all or a round of the largest groups gains nothing.
 
 Only piece lengths, ids and check sums travel; texts and tokens never do.
 Defined results for odd rows: null and empty texts are just the end token; rows
@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.encoder import TextEncoder
+from marquee.llm.encoder import worker_encoder
 from marquee.llm.tables import ids_and_texts, read_table, saved
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -56,7 +56,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity
     end = np.array([end_id], "<u4").tobytes()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(shared.value)
+        encoder = worker_encoder(shared.value)
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
@@ -71,7 +71,12 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     """Sequences that pieces of these lengths need at least, by dual-feasible functions."""
-    count = np.bincount(lengths, minlength=capacity + 1)[: capacity + 1]
+    return bound_of_counts(np.bincount(lengths, minlength=capacity + 1))
+
+
+def bound_of_counts(count: np.ndarray) -> int:
+    """The same for ``count[length]`` pieces of each length up to the capacity."""
+    capacity = len(count) - 1
     size = np.arange(capacity + 1)
     total, number = np.cumsum(count * size), np.cumsum(count)
     best = ceil(int(total[-1]) / capacity)
@@ -117,17 +122,20 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 20_000) -> DataFram
         "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
     done, open_, number, gap = [full], pieces.where(F.col("length") < capacity), 0, 0
-    while rows := open_.count():
-        groups = ceil(rows / (group_rows << min(number, _DOUBLINGS)))
+    while rows := open_.groupBy("length").count().collect():  # one row per length
+        counts = np.zeros(capacity + 1, np.int64)
+        counts[[r[0] for r in rows]] = [r[1] for r in rows]
+        groups = ceil(int(counts.sum()) / (group_rows << min(number, _DOUBLINGS)))
+        needed = bound_of_counts(counts) / int((counts * np.arange(capacity + 1)).sum())
 
         def place(key: tuple[int, int], part: pd.DataFrame) -> pd.DataFrame:
             lengths = part["length"].to_numpy()
             sequence, offset, used = best_fit_decreasing(lengths, capacity)
-            certified = len(used) == lower_bound(lengths, capacity)
-            spare = len(used) - ceil(int(lengths.sum()) / capacity)
+            spare = len(used) - lower_bound(lengths, capacity)
+            done = spare == 0 and len(used) <= ceil(needed * int(lengths.sum()))
             part["sequence_id"] = (((int(key[0]) << 24) + int(key[1])) << 32) + sequence
             part["offset"] = offset
-            part["settled"] = (used[sequence] == capacity) | (certified and spare == 0)
+            part["settled"] = (used[sequence] == capacity) | (done & (sequence != used.argmin()))
             part["spare"] = np.where(np.arange(len(part)) == 0, spare, 0)
             return part.drop(columns=["round", "group"]).astype({"doc_id": "Int64"})
 

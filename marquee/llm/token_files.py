@@ -37,7 +37,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.encoder import TextEncoder
+from marquee.llm.encoder import worker_encoder
 from marquee.llm.tables import ids_and_texts, read_table, saved
 from marquee.sources.storage import ensure_checkpoint_dir, fresh_name
 
@@ -131,7 +131,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
                 if writer is None:
                     system, path = _open(uri)
                     system.create_dir(os.path.dirname(path), recursive=True)
-                    encoder = TextEncoder(shared.value)
+                    encoder = worker_encoder(shared.value)
                     writer = TokenFileWriter(system.open_output_stream(path, compression=None), 2 if encoder.size <= 1 << 16 else 4)
                 for doc, ids in zip(part["doc_id"], encoder.encode(list(part["text"])), strict=True):
                     tokens = np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id))
@@ -162,7 +162,9 @@ def read_token_files(files: DataFrame) -> DataFrame:
     # One row per file: the running total is over the list of files, not over documents.
     before = F.sum("n_tokens").over(Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1))
     placed = files.select("file", F.coalesce(before, F.lit(0)).alias("start"))
-    return placed.repartition(F.col("file")).mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # With its number given, Spark does not merge the tasks, small as the list of files is.
+    spread = placed.repartitionByRange(max(1, files.count()), "file")
+    return spread.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_index(spark: SparkSession, folder: str) -> DataFrame:

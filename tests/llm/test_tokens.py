@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+import resource
 import zlib
 
 import numpy as np
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 from rows import ODD_TEXTS, odd_table, prose, table
 from tokenizers import Tokenizer
 
 from marquee.llm import encoder, packing, token_files
+from marquee.llm.tables import saved
 
 TEXTS = [*ODD_TEXTS, prose(1, 3000), "a  b", " x", "x ", "a   b\n", "a \n b", "It's <|endoftext|> 's  ", "éa ́b", prose(2, 500)]
 
@@ -21,9 +24,7 @@ def vocabulary(name):
 
 
 def ids_of(name, text):
-    tokenizer = Tokenizer.from_file(vocabulary(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return Tokenizer.from_file(vocabulary(name)).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -35,6 +36,35 @@ def test_ids_equal_those_of_whole_texts(name, cached, monkeypatch):
         assert [np.frombuffer(b, "<u4").tolist() for b in own.encode(texts)] == [ids_of(name, t) for t in texts]
 
 
+def test_tasks_of_a_worker_share_one_encoder(spark):
+    text = open(vocabulary("byte_bpe_50k.json"), encoding="utf-8").read()
+    assert encoder.worker_encoder(text) is encoder.worker_encoder("".join([text[:9], text[9:]]))
+    shared = spark.sparkContext.broadcast(text)
+
+    def peak(batches):
+        for batch in batches:
+            encoder.worker_encoder(shared.value).encode(list(batch["text"]))
+            yield batch[["doc_id"]].assign(worker=os.getpid(), mb=resource.getrusage(resource.RUSAGE_SELF).ru_maxrss / 1024)
+
+    texts = table(spark, [prose(k, 200) for k in range(600)]).select("doc_id", "text").repartition(200)
+    rows = texts.mapInPandas(peak, "doc_id long, worker long, mb double").collect()
+    for worker in {r.worker for r in rows}:
+        own = [r.mb for r in rows if r.worker == worker]
+        assert max(own) - min(own) < 100
+
+
+def test_files_are_read_back_by_many_tasks(spark, scratch):
+    name, files = vocabulary("word_bpe_49k.json"), None
+    for k in range(5):
+        more = token_files.write_token_files(table(spark, [prose(k, 5)] * 3, 10 * k), f"{scratch}/many-files", name)
+        more = more.withColumn("place", F.col("place") + k)
+        files = files.union(more) if files else more
+    back = token_files.read_token_files(files).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in back}) == 5
+    starts = {r.doc_id: r.start for r in back}
+    assert sorted(starts, key=starts.get) == sorted(starts) and len(starts) == 15
+
+
 def test_files_give_back_every_id(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_files, "FRAME_IDS", 1000)
     name = "word_bpe_49k.json"
@@ -97,6 +127,20 @@ def test_bounds_and_groups(spark):
     assert best <= placed.select("sequence_id").distinct().count() <= best * 1.02
 
 
+def test_groups_that_meet_their_bound_are_done(spark, monkeypatch):
+    # No two pieces fit together, so the sequences stay 40 % empty and yet are as few as can be.
+    rounds = []
+
+    def recorded(df, name):
+        rounds.append(saved(df, name))
+        return rounds[-1]
+
+    monkeypatch.setattr(packing, "saved", recorded)
+    pieces = spark.createDataFrame([(k, 0, 0, 60, 0) for k in range(2000)], packing.PIECE)
+    assert packing.pack(pieces, 100, group_rows=200).select("sequence_id").distinct().count() == 2000
+    assert [r.count() for r in rounds] == [2000, 10]
+
+
 def test_odd_and_empty_tables(spark, scratch):
     odd = odd_table(spark)
     for rows, count in ((odd, odd.count()), (odd.limit(0), 0)):
