@@ -12,11 +12,14 @@ probability of 4 in a million.
 
 No bucket is expanded into all its pairs.  Documents with equal sets are one
 member.  Each member is compared with the smallest of its bucket; then only
-members that are still in different components of a bucket are compared with each
-other, which leaves a bucket of near copies with next to nothing to do.  What
-remains there are mostly near misses.  Shingles that no other open member has cannot
-be shared, and they bound the similarity from above: members and pairs whose bound
-is too low are settled without a comparison.  Joins on a bucket have a plain exchange
+members that are still in different components of a bucket are open.  These are
+compared with the member that has most of the shingles frequent among them: a text
+with few changes of its own, to which most others are closest.  What remains open are
+mostly near misses.  Two of them can only be similar if they share a rare shingle, or
+if both have enough frequent ones to reach the similarity without any.  The first kind
+is found by the rare shingles, each of which few members have; the second kind would
+mostly have been linked before, so next to nothing is compared twice over.
+Joins on a bucket have a plain exchange
 on both sides, so Spark splits the large ones.
 
 Defined results for odd rows: null texts and texts without words have an empty set
@@ -38,6 +41,9 @@ from marquee.llm.tables import ids_and_texts, read_table, saved
 from marquee.llm.words import NOT_SPACE, Slice, grams, mixed, slices, words_of
 from marquee.operators.graph import components
 
+#: Open members that may share a shingle which still counts as rare.
+RARE = 16
+
 _SHIFTED = 1 << 13  # shingles hashed at once, which bounds the memory for very long texts
 
 
@@ -141,12 +147,16 @@ def _open_members(members: DataFrame, links: DataFrame) -> DataFrame:
     return saved(placed.join(leading, "bucket"), "open-members")
 
 
-def _sharable(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``(member, common)``: how many shingles of each member some other member has as well."""
+def _spread(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(member, frequent)``, how many frequent shingles each member has, and ``(shingle, member)`` of the rare ones.
+
+    A shingle is rare if few members have it; those that only one has are in neither.
+    """
     shingles = sets.join(members.select("member").distinct(), "member").select("member", F.explode("shingles").alias("shingle"))
-    single = shingles.groupBy("shingle").agg(F.count("*").alias("times"), F.min("member").alias("member")).where("times = 1")
-    own = single.groupBy("member").agg(F.count("*").alias("own"))
-    return members.select("member", "n").distinct().join(own, "member", "left").select("member", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+    times = shingles.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
+    shared = saved(shingles.join(times, "shingle"), "shared-shingles")
+    frequent = shared.groupBy("member").agg(F.count_if(F.col("times") > RARE).alias("frequent"))
+    return saved(frequent, "frequent-shingles"), shared.where(F.col("times") <= RARE).select("shingle", "member")
 
 
 def _within_reach(common: Column, sizes: Column, percent: int) -> Column:
@@ -154,6 +164,30 @@ def _within_reach(common: Column, sizes: Column, percent: int) -> Column:
     return (100 + percent) * common >= percent * sizes
 
 
+def _untested(near: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that may be similar enough.
+
+    They share a rare shingle, or both have enough frequent ones without any.
+    """
+    each = near.select("member", "n", "frequent", "component").distinct()
+    a, b = (rare.join(each, "member").select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in each.columns)) for side in "ab")
+    rarely = (
+        a.join(b, "shingle").where((F.col("member_a") < F.col("member_b")) & (F.col("component_a") != F.col("component_b")))
+        .groupBy(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
+        .agg(F.count("*").alias("rare"), F.first(F.least("frequent_a", "frequent_b")).alias("frequent"), F.first(F.col("n_a") + F.col("n_b")).alias("n"))
+        .where(_within_reach(F.col("rare") + F.col("frequent"), F.col("n"), percent))
+    )
+    full_enough = near.where(_within_reach(F.col("frequent"), F.col("n") + F.col("smallest"), percent))
+    a, b = (full_enough.select("bucket", "lead", *(F.col(c).alias(f"{c}_{side}") for c in each.columns)) for side in "ab")
+    often = (
+        a.where("component_a <> lead").join(b.drop("lead"), "bucket")
+        .where((F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("lead")) | (F.col("member_a") < F.col("member_b"))))
+        .where(_within_reach(F.least("frequent_a", "frequent_b"), F.col("n_a") + F.col("n_b"), percent))
+        .select(F.least("member_a", "member_b").alias("a"), F.greatest("member_a", "member_b").alias("b"))
+    )
+    return rarely.select("a", "b").unionByName(often).distinct()
+
+
 def link_similar(
     docs: DataFrame, shingle: int = 5, percent: int = 80, bands: int = 32, rows: int = 7
 ) -> DataFrame:
@@ -175,18 +209,19 @@ def link_similar(
     stars = members.where("member <> first").select(F.col("first").alias("a"), F.col("member").alias("b")).distinct()
     links = saved(_similar(stars, full, percent), "links")
     still_open = _open_members(members, links)
-    near = still_open.join(_sharable(still_open, full), "member").where(_within_reach(F.col("common"), F.col("n") + F.col("smallest"), percent))
-    near = saved(near, "near-members")
-    a, b = (near.select("bucket", "lead", "first", *(F.col(c).alias(f"{c}_{side}") for c in ("member", "n", "common", "component"))) for side in "ab")
-    untested = (
-        a.where("component_a <> lead").join(b.drop("lead", "first"), "bucket")
-        .where((F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("lead")) | (F.col("member_a") < F.col("member_b"))))
-        .where((F.col("member_a") != F.col("first")) & (F.col("member_b") != F.col("first")))
-        .where(_within_reach(F.least("common_a", "common_b"), F.col("n_a") + F.col("n_b"), percent))
-        .select(F.least("member_a", "member_b").alias("a"), F.greatest("member_a", "member_b").alias("b"))
-        .distinct()
-    )
-    late = saved(_similar(untested, full, percent), "late-links")
+    frequent, rare = _spread(still_open, full)
+
+    def with_frequent(rows: DataFrame) -> DataFrame:
+        return rows.join(frequent, "member", "left").withColumn("frequent", F.coalesce("frequent", F.lit(0)))
+
+    counted = with_frequent(still_open)
+    hubs = counted.groupBy("bucket").agg(F.max(F.struct(2 * F.col("frequent") - F.col("n"), "component", "member")).alias("hub")).select("bucket", "hub.member", "hub.component")
+    to_hub = hubs.select("bucket", F.col("member").alias("a"), F.col("component").alias("of_a")).join(still_open, "bucket")
+    to_hub = to_hub.where((F.col("component") != F.col("of_a")) & (F.col("member") != F.col("first")) & (F.col("a") != F.col("first")))
+    links = saved(links.unionByName(_similar(to_hub.select("a", F.col("member").alias("b")).distinct(), full, percent)), "links")
+
+    near = saved(with_frequent(_open_members(members, links)), "near-members")
+    late = saved(_similar(_untested(near, rare, percent), full, percent), "late-links")
     return _labelled(sketched, filled, sets_of.select("s1", "s2", "member"), links.unionByName(late))
 
 
