@@ -148,14 +148,14 @@ def _open_members(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _spread(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(member, frequent)``, how many frequent shingles each member has, and ``(shingle, member)`` of the rare ones.
+    """``(member, frequent)``, the frequent shingles of each member, and ``(shingle, member)`` of the rare ones.
 
     A shingle is rare if few members have it; those that only one has are in neither.
     """
     shingles = sets.join(members.select("member").distinct(), "member").select("member", F.explode("shingles").alias("shingle"))
     times = shingles.groupBy("shingle").agg(F.count("*").alias("times")).where("times > 1")
     shared = saved(shingles.join(times, "shingle"), "shared-shingles")
-    frequent = shared.groupBy("member").agg(F.count_if(F.col("times") > RARE).alias("frequent"))
+    frequent = shared.where(F.col("times") > RARE).groupBy("member").agg(F.collect_list("shingle").alias("frequent"))
     return saved(frequent, "frequent-shingles"), shared.where(F.col("times") <= RARE).select("shingle", "member")
 
 
@@ -164,12 +164,21 @@ def _within_reach(common: Column, sizes: Column, percent: int) -> Column:
     return (100 + percent) * common >= percent * sizes
 
 
+def _beside_hub(rows: DataFrame, frequent: DataFrame) -> DataFrame:
+    """``rows`` with how many frequent shingles each member shares with its ``hub`` and how many it has besides."""
+    own, other = frequent.withColumnRenamed("frequent", "own"), frequent.select(F.col("member").alias("hub"), F.col("frequent").alias("other"))
+    pairs = rows.select("hub", "member").distinct().join(own, "member").join(other, "hub", "left")
+    common = F.coalesce(F.size(F.array_intersect("own", "other")), F.lit(0))
+    known = pairs.select("hub", "member", common.alias("inside"), (F.size("own") - common).alias("outside"))
+    return rows.join(known, ["hub", "member"], "left").fillna(0, ["inside", "outside"])
+
+
 def _untested(near: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of different components that may be similar enough.
 
-    They share a rare shingle, or both have enough frequent ones without any.
+    They share a rare shingle, or can share enough frequent ones without any.
     """
-    each = near.select("member", "n", "frequent", "component").distinct()
+    each = near.groupBy("member").agg(F.first("n").alias("n"), F.first("component").alias("component"), F.first(F.col("inside") + F.col("outside")).alias("frequent"))
     a, b = (rare.join(each, "member").select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in each.columns)) for side in "ab")
     rarely = (
         a.join(b, "shingle").where((F.col("member_a") < F.col("member_b")) & (F.col("component_a") != F.col("component_b")))
@@ -177,12 +186,13 @@ def _untested(near: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
         .agg(F.count("*").alias("rare"), F.first(F.least("frequent_a", "frequent_b")).alias("frequent"), F.first(F.col("n_a") + F.col("n_b")).alias("n"))
         .where(_within_reach(F.col("rare") + F.col("frequent"), F.col("n"), percent))
     )
-    full_enough = near.where(_within_reach(F.col("frequent"), F.col("n") + F.col("smallest"), percent))
-    a, b = (full_enough.select("bucket", "lead", *(F.col(c).alias(f"{c}_{side}") for c in each.columns)) for side in "ab")
+    full_enough = near.where(_within_reach(F.col("inside") + F.col("outside"), F.col("n") + F.col("smallest"), percent))
+    a, b = (full_enough.select("bucket", "lead", *(F.col(c).alias(f"{c}_{side}") for c in ("member", "n", "component", "inside", "outside"))) for side in "ab")
+    common = F.least("inside_a", "inside_b") + F.least("outside_a", "outside_b")
     often = (
         a.where("component_a <> lead").join(b.drop("lead"), "bucket")
         .where((F.col("component_a") != F.col("component_b")) & ((F.col("component_b") == F.col("lead")) | (F.col("member_a") < F.col("member_b"))))
-        .where(_within_reach(F.least("frequent_a", "frequent_b"), F.col("n_a") + F.col("n_b"), percent))
+        .where(_within_reach(common, F.col("n_a") + F.col("n_b"), percent))
         .select(F.least("member_a", "member_b").alias("a"), F.greatest("member_a", "member_b").alias("b"))
     )
     return rarely.select("a", "b").unionByName(often).distinct()
@@ -211,16 +221,17 @@ def link_similar(
     still_open = _open_members(members, links)
     frequent, rare = _spread(still_open, full)
 
-    def with_frequent(rows: DataFrame) -> DataFrame:
-        return rows.join(frequent, "member", "left").withColumn("frequent", F.coalesce("frequent", F.lit(0)))
-
-    counted = with_frequent(still_open)
-    hubs = counted.groupBy("bucket").agg(F.max(F.struct(2 * F.col("frequent") - F.col("n"), "component", "member")).alias("hub")).select("bucket", "hub.member", "hub.component")
-    to_hub = hubs.select("bucket", F.col("member").alias("a"), F.col("component").alias("of_a")).join(still_open, "bucket")
-    to_hub = to_hub.where((F.col("component") != F.col("of_a")) & (F.col("member") != F.col("first")) & (F.col("a") != F.col("first")))
-    links = saved(links.unionByName(_similar(to_hub.select("a", F.col("member").alias("b")).distinct(), full, percent)), "links")
+    number = frequent.select("member", F.size("frequent").alias("frequent"))
+    counted = still_open.join(number, "member", "left").withColumn("frequent", F.coalesce("frequent", F.lit(0)))
+    hubs = saved(
+        counted.groupBy("bucket").agg(F.max(F.struct(2 * F.col("frequent") - F.col("n"), "component", "member")).alias("hub"))
+        .select("bucket", F.col("hub.member").alias("hub"), F.col("hub.component").alias("of_hub")),
+        "hubs",
+    )
+    to_hub = still_open.join(hubs, "bucket").where((F.col("component") != F.col("of_hub")) & (F.col("member") != F.col("first")) & (F.col("hub") != F.col("first")))
+    links = saved(links.unionByName(_similar(to_hub.select(F.col("hub").alias("a"), F.col("member").alias("b")).distinct(), full, percent)), "links")
 
-    near = saved(with_frequent(_open_members(members, links)), "near-members")
+    near = saved(_beside_hub(_open_members(members, links).join(hubs, "bucket"), frequent), "near-members")
     late = saved(_similar(_untested(near, rare, percent), full, percent), "late-links")
     return _labelled(sketched, filled, sets_of.select("s1", "s2", "member"), links.unionByName(late))
 
