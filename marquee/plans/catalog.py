@@ -139,7 +139,7 @@ def _tagged(facet: str):
     return lambda t: F.struct(F.lit(facet).alias("facet"), t.alias("term"))
 
 
-def _facet_terms(df: DataFrame, source: str, facets: list[str]) -> DataFrame:
+def facet_terms(df: DataFrame, source: str, facets: list[str]) -> DataFrame:
     """``(source, facet, term)`` for every element of every listed column, one scan."""
     pairs = F.flatten(
         F.array(
@@ -156,9 +156,9 @@ def term_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
     """Exact number of distinct values per list column of searches, movies and credits."""
     d = data(spark, root)
     terms = (
-        _facet_terms(d.searches(), "searches", SEARCH_FACETS)
-        .unionByName(_facet_terms(d.movies(), "movies", MOVIE_LIST_COLUMNS))
-        .unionByName(_facet_terms(d.credits(), "credits", CREDIT_LIST_COLUMNS))
+        facet_terms(d.searches(), "searches", SEARCH_FACETS)
+        .unionByName(facet_terms(d.movies(), "movies", MOVIE_LIST_COLUMNS))
+        .unionByName(facet_terms(d.credits(), "credits", CREDIT_LIST_COLUMNS))
     )
     distinct = terms.where(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
     counted = distinct.groupBy("source", "facet").agg(F.count("*").alias("n_terms"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import fragments as frag
 from marquee.operators.fragments import DEFAULT_LAYOUT, Site
+from marquee.operators.updates import update_sites
 from marquee.plans.catalog import catalog_of
 from marquee.plans.common import data
 from marquee.plans.domain import LOCATION_ALIASES
@@ -38,12 +39,13 @@ def resume_deploy(
 ) -> DataFrame:
     """Finish a deployment that may have stopped part way.
 
-    Fragments whose write committed are kept; partial ones are replaced whole
-    and missing ones written.  The result is the rows read back from all
-    fragments, which equal a clean deployment's rows.
+    Finished fragments that hold the rows of ``catalog`` are kept.  Partial ones, missing
+    ones and those of another catalog are written whole, so the rows read back equal a
+    clean deployment's.
     """
-    written = frag.deploy(catalog, root, layout, only_missing=True)
-    return frag.read_fragments(catalog.sparkSession, written)
+    update_sites(catalog, root, layout)
+    every = [(s.name, n, frag.fragment_path(root, s, n)) for s in layout for n in frag.fragment_numbers(s)]
+    return frag.read_fragments(catalog.sparkSession, every)
 
 
 def deploy_layout(spark: SparkSession, root: str) -> DataFrame:

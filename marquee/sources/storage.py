@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "spark.marquee.output.dir"
 
@@ -84,3 +84,11 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     fs, p = _fs_and_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, which cuts its lineage."""
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/{fresh_name(name)}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
