@@ -32,6 +32,8 @@ _BARE_NONE = (
 # A \xNN escape not preceded by an escaped backslash.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 
+_LAST = "after the list"
+
 _STRING_LIST = T.ArrayType(T.StringType())
 
 
@@ -60,13 +62,16 @@ def _parse(c: str | Column, schema: T.DataType) -> Column:
     """The cell as one list and nothing else.
 
     The JSON reader stops after the first value it can read, so the cell is put
-    into an enclosing list of an enclosing object: text after the list then either
-    breaks the object or makes a second element, and both give NULL.
+    into an enclosing list of an enclosing object, which another field follows.  Text
+    after the list then breaks the object, makes a second element or, where it closes
+    the object itself, hides the field that follows; all three give NULL.
     """
     cell = _col(c)
-    whole = F.concat(F.lit('{"v":['), normalize_literals(cell), F.lit("]}"))
-    parsed = F.from_json(whole, T.StructType([T.StructField("v", T.ArrayType(schema))]))["v"]
-    return F.when(is_list_literal(cell) & (F.size(parsed) == 1), parsed[0])
+    whole = F.concat(F.lit('{"v":['), normalize_literals(cell), F.lit(f'],"{_LAST}":1}}'))
+    fields = [T.StructField("v", T.ArrayType(schema)), T.StructField(_LAST, T.IntegerType())]
+    parsed = F.from_json(whole, T.StructType(fields))
+    complete = is_list_literal(cell) & parsed[_LAST].isNotNull() & (F.size(parsed["v"]) == 1)
+    return F.when(complete, parsed["v"][0])
 
 
 def decode_list(c: str | Column) -> Column:

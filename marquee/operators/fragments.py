@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.predicates import holds, holds_any, in_range
-from marquee.sources.storage import is_committed
 
 BASE_COLUMNS = (
     "movie_id",
@@ -146,34 +145,20 @@ def placements(catalog: DataFrame, layout: Sequence[Site] = DEFAULT_LAYOUT) -> D
     return routed.select(F.inline("r"), "movie_id")
 
 
-def _write_fragment(catalog: DataFrame, site: Site, number: int, root: str, mode: str, only_missing: bool) -> str:
+def _write_fragment(catalog: DataFrame, site: Site, number: int, root: str, mode: str) -> str:
     path = fragment_path(root, site, number)
-    if only_missing and is_committed(catalog.sparkSession, path):
-        return path
-    write_mode = "overwrite" if only_missing else mode
-    fragment(catalog, site, number).write.mode(write_mode).parquet(path)
+    fragment(catalog, site, number).write.mode(mode).parquet(path)
     return path
 
 
-def write_site(
-    catalog: DataFrame,
-    site: Site,
-    root: str,
-    mode: str = "errorifexists",
-    only_missing: bool = False,
-) -> list[tuple[int, str]]:
+def write_site(catalog: DataFrame, site: Site, root: str, mode: str = "errorifexists") -> list[tuple[int, str]]:
     """Write every fragment of one site, each as its own Parquet dataset.
 
     ``mode`` is the writer's save mode: by default an existing target fails
-    the job, ``overwrite`` replaces it.  With ``only_missing`` a fragment whose
-    earlier write committed (its ``_SUCCESS`` marker exists) is kept, and a
-    partial or missing one is written whole, replacing any leftovers.  An
-    empty fragment is still written, as a dataset with its schema.
+    the job, ``overwrite`` replaces it.  An empty fragment is still written, as a
+    dataset with its schema.
     """
-    return [
-        (number, _write_fragment(catalog, site, number, root, mode, only_missing))
-        for number in fragment_numbers(site)
-    ]
+    return [(number, _write_fragment(catalog, site, number, root, mode)) for number in fragment_numbers(site)]
 
 
 def deploy(
@@ -181,7 +166,6 @@ def deploy(
     root: str,
     layout: Sequence[Site] = DEFAULT_LAYOUT,
     mode: str = "errorifexists",
-    only_missing: bool = False,
     parallel_writes: int = 4,
 ) -> list[tuple[str, int, str]]:
     """Write all fragments of the given sites from one persisted catalog.
@@ -195,7 +179,7 @@ def deploy(
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
             futures = [
-                pool.submit(_write_fragment, cached, site, number, root, mode, only_missing)
+                pool.submit(_write_fragment, cached, site, number, root, mode)
                 for site, number in targets
             ]
             paths = [f.result() for f in futures]
@@ -218,40 +202,37 @@ def read_fragments(spark: SparkSession, written: Sequence[tuple[str, int, str]])
     return out
 
 
-def audit(catalog: DataFrame, layout: Sequence[Site] = DEFAULT_LAYOUT) -> DataFrame:
-    """Per site: rows it should store, rows of each fragment, rows in both.
+def read_columns(spark: SparkSession, written: Sequence[tuple[str, int, str]], columns: Sequence[str]) -> DataFrame:
+    """``(site, fragment, movie_id, *columns)`` of every stored row; NULL where a fragment lacks the column."""
+    out = None
+    for site, number, path in written:
+        rows = spark.read.parquet(path)
+        kept = [c for c in columns if c in rows.columns]
+        part = rows.select(F.lit(site).alias("site"), F.lit(number).alias("fragment"), "movie_id", *kept)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.select("site", "fragment", "movie_id", *columns)
 
-    Fragment membership is evaluated as two independent filters, so an
-    overlap or a gap would show; all sites are counted in one scan.
+
+def audit(
+    catalog: DataFrame, written: Sequence[tuple[str, int, str]], layout: Sequence[Site] = DEFAULT_LAYOUT
+) -> DataFrame:
+    """Per site: rows it should store, rows of each written fragment, rows that both hold.
+
+    The site's rows are counted in the catalog, the fragments' rows in what was
+    written, so a lost, doubled or misplaced row shows.
     """
-    aggs = []
-    for i, site in enumerate(layout):
-        rows = in_site(site)
-        f2 = rows & holds(site.split_column, site.split_term)
-        f1 = rows & ~holds(site.split_column, site.split_term)
-        aggs += [
-            F.count_if(rows).alias(f"s{i}"),
-            F.count_if(f1).alias(f"a{i}"),
-            F.count_if(f2).alias(f"b{i}"),
-            F.count_if(f1 & f2).alias(f"o{i}"),
-        ]
-    counts = catalog.agg(*aggs)
-    per_site = F.array(
-        *[
-            F.struct(
-                F.lit(site.name).alias("site"),
-                F.col(f"s{i}").alias("n_site"),
-                F.col(f"a{i}").alias("n_frag1"),
-                F.col(f"b{i}").alias("n_frag2"),
-                F.col(f"o{i}").alias("n_overlap"),
-            )
-            for i, site in enumerate(layout)
-        ]
-    )
-    return counts.select(F.inline(per_site)).withColumn(
-        "complete",
-        (F.col("n_frag1") + F.col("n_frag2") == F.col("n_site")) & (F.col("n_overlap") == 0),
+    counts = catalog.agg(*[F.count_if(in_site(site)).alias(f"s{i}") for i, site in enumerate(layout)])
+    sites = F.array(*[F.struct(F.lit(site.name).alias("site"), F.col(f"s{i}").alias("n_site")) for i, site in enumerate(layout)])
+    columns = sorted({c for site in layout for c in site.columns} - {"movie_id"})
+    rows = read_columns(catalog.sparkSession, [w for w in written if w[1] in (1, 2)], columns)
+    numbers = {f"n_frag{k}": F.count_if(F.col("fragment") == k).alias(f"n_frag{k}") for k in (1, 2)}
+    found = (
+        rows.groupBy("site", "movie_id", *columns).agg(*numbers.values())
+        .groupBy("site").agg(*[F.sum(c).alias(c) for c in numbers], F.sum(F.least(*numbers)).alias("n_overlap"))
     )
+    out = counts.select(F.inline(sites)).join(found, "site", "left").fillna(0, [*numbers, "n_overlap"])
+    complete = (F.col("n_frag1") + F.col("n_frag2") == F.col("n_site")) & (F.col("n_overlap") == 0)
+    return out.select("site", "n_site", *numbers, "n_overlap", complete.alias("complete"))
 
 
 def unplaced(catalog: DataFrame, layout: Sequence[Site] = DEFAULT_LAYOUT, old_before: int = 1990) -> DataFrame:

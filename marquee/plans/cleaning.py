@@ -22,6 +22,7 @@ from marquee.functions.literals import (
 )
 from marquee.plans.common import data
 from marquee.sources.catalog import CinemaData
+from marquee.sources.readers import read_text
 from marquee.sources.sinks import write_csv, write_table
 from marquee.sources.storage import folders_in, fresh_name, is_committed, output_path
 from marquee.sources.tables import (
@@ -72,9 +73,9 @@ load_movies = _clean_job("movies")
 
 def merge_credit_shards(spark: SparkSession, root: str) -> DataFrame:
     """Append the credits shards by column name and write them as one headed CSV."""
-    merged = data(spark, root).raw_credits()
-    write_csv(merged, output_path(spark, "clean", "credits_merged.csv"), mode="overwrite")
-    return merged
+    path = output_path(spark, "clean", fresh_name("credits_merged"))
+    write_csv(data(spark, root).raw_credits(), path)
+    return read_text(spark, path, CREDITS_COLUMNS, "csv")
 
 
 def clean_all(spark: SparkSession, root: str, target: str) -> DataFrame:
@@ -119,10 +120,10 @@ def split_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def quarantine_bad_movies(spark: SparkSession, root: str) -> DataFrame:
     """Set aside raw catalog rows with a problem; write them and the clean rest."""
     bad, good = split_quarantine(data(spark, root).raw_movies())
-    bad_path = output_path(spark, "quarantine", "movies_rejected")
-    write_table(bad, bad_path, mode="overwrite")
-    write_table(good, output_path(spark, "quarantine", "movies_clean"), mode="overwrite")
-    return spark.read.parquet(bad_path).select(F.col("movie_id").alias("raw_movie_id"), "reason")
+    run = output_path(spark, "quarantine", fresh_name("movies"))
+    write_table(bad, f"{run}/rejected")
+    write_table(good, f"{run}/clean")
+    return spark.read.parquet(f"{run}/rejected").select(F.col("movie_id").alias("raw_movie_id"), "reason")
 
 
 def _quality(raw: DataFrame, table: str, malformed: dict[str, F.Column]) -> DataFrame:

@@ -62,8 +62,9 @@ def deploy_site(spark: SparkSession, root: str, site: str = "Stone Hill") -> Dat
 
 
 def fragment_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Per site: are its fragments disjoint, and do they hold all its rows?"""
-    return frag.audit(catalog_of(spark, root))
+    """Deploy the layout and count per site: are its fragments disjoint, and do they hold all its rows?"""
+    catalog = catalog_of(spark, root)
+    return frag.audit(catalog, frag.deploy(catalog, output_path(spark, fresh_name("deploy"))))
 
 
 def unplaced_movies(spark: SparkSession, root: str) -> DataFrame:

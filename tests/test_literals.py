@@ -106,7 +106,7 @@ def test_decoding_stays_in_the_jvm(spark):
 def test_only_one_complete_list_decodes(spark):
     cells = {
         "['a']": ["a"], " \t['a']\n": ["a"], "['a'], ['b']": None, "['a'] tail": None, "['a'] tail]": None,
-        "['a'], 'w': ['b']": None, "['a']] , [['b']": None, "[]": [], "[": None, "['a', None]": ["a", None],
+        "['a'], 'w': ['b']": None, "['a']] , [['b']": None, "[]": [], "[": None, "['a']]}]": None, "['a']]}, {'v': [['b']": None, "['a', None]": ["a", None],
     }
     rows = spark.createDataFrame([(c,) for c in cells], "cell string")
     got = {r.cell: r.v for r in rows.select("cell", literals.decode_list("cell").alias("v")).collect()}
