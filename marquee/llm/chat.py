@@ -64,9 +64,13 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return hashed.join(longest, "conv_id", "left_semi").select("conv_id", "position", "turn", "role", "text")
 
 
-def rendered(turns: DataFrame) -> DataFrame:
-    """``(conv_id, n_turns, text)``: each conversation in a template with turn markers."""
-    turn = F.concat(F.lit(BEGIN), _plain(F.col("role")), F.lit("\n"), _plain(F.col("text")), F.lit(END + "\n"))
+def rendered(turns: DataFrame, plain: bool = True) -> DataFrame:
+    """``(conv_id, n_turns, text)``: each conversation in a template with turn markers.
+
+    Markers inside a message are broken up unless ``plain`` is false.
+    """
+    role, text = (_plain(F.col(c)) if plain else F.coalesce(c, F.lit("")) for c in ("role", "text"))
+    turn = F.concat(F.lit(BEGIN), role, F.lit("\n"), text, F.lit(END + "\n"))
     ordered = F.array_sort(F.collect_list(F.struct("position", turn.alias("turn"))))
     return (
         turns.groupBy("conv_id")
@@ -78,3 +82,10 @@ def rendered(turns: DataFrame) -> DataFrame:
 def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
     """One rendered text for each conversation that no longer log continues."""
     return rendered(maximal_conversations(read_table(spark, folder, "conversations")))
+
+
+def help_desk_transcripts(spark: SparkSession, folder: str) -> DataFrame:
+    """``(conv_id, n_messages, transcript)`` for the help desk's log; withdrawn messages are left out."""
+    messages = read_table(spark, folder, "chats").dropna(subset=["turn", "role", "text"])
+    texts = rendered(maximal_conversations(messages), plain=False)
+    return texts.select("conv_id", F.col("n_turns").alias("n_messages"), F.col("text").alias("transcript"))

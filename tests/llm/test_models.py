@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from rows import odd_table, prose, table
@@ -86,3 +87,21 @@ def test_logs_that_begin_a_longer_one_go(spark):
     assert got[7].text == "<|im_start|>user\nx<|im_end|>\n<|im_start|>user\na<|im_end|>\n"
     assert got[20].text.count("<|im_end|>") == 2
     assert chat.rendered(chat.maximal_conversations(turns.limit(0))).count() == 0
+
+
+def test_help_desk_transcripts_match_a_plain_search(spark):
+    for drop in ("sf0.01", "odd"):
+        folder = os.path.join(os.environ["TEST_DATA_DIR"], drop)
+        logs = {}
+        for r in spark.read.parquet(f"{folder}/chats.parquet").collect():
+            if None not in (r.turn, r.role, r.text):
+                logs.setdefault(r.conv_id, set()).add((r.turn, r.role, r.text))
+        whole = {}
+        for conv in sorted(logs):
+            whole.setdefault(tuple((role, text) for _, role, text in sorted(logs[conv])), conv)
+        begun = {log[:k] for log in whole for k in range(1, len(log))}
+        expected = {
+            (conv, len(log), "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in log)) for log, conv in whole.items() if log not in begun
+        }
+        got = chat.help_desk_transcripts(spark, folder).collect()
+        assert len(got) == len(expected) and {tuple(r) for r in got} == expected
