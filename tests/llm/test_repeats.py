@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from rows import ODD_TEXTS, odd_table, prose, table
 
-from marquee.llm import decontaminate, repeated_bytes, repeated_words
+from marquee.llm import decontaminate, repeated_bytes, repeated_words, words
 
 
 def texts():
@@ -60,6 +61,23 @@ def test_earlier_passages(spark, size):
         assert (got[key].n_words, got[key].n_removed, got[key].kept) == (len(words), gone.sum(), kept)
 
 
+def test_equal_passages_get_equal_symbols():
+    """Names inside a shared passage don't depend on what surrounds it, and no stretch is without one."""
+    passage = prose(1, 60) + " so so so so so so " + prose(5, 60)
+    parts = []
+    for before, after in ((2, 3), (4, 6)):
+        text = pa.array([f"{prose(before, 31)} {passage} {prose(after, 20)}"])
+        part = next(words.slices(iter([pa.record_batch([pa.array([1]), text], ["id", "text"])])))
+        parts.append(words.words_of(part, words.NOT_SPACE))
+    for own in parts:
+        at, _ = repeated_words.symbols(own)
+        assert np.diff(at).max() <= 4 and len(at) < 0.7 * len(own.hash)
+    one, two = ({(i, n) for i, n in zip(*map(np.ndarray.tolist, repeated_words.symbols(own)), strict=True) if 34 <= i < 31 + 126 - 5} for own in parts)
+    assert one == two
+    marks = [set(repeated_words.stretches(own, 13)["landmark"]) for own in parts]
+    assert len(marks[0] & marks[1]) > 10 and -1 not in marks[0] | marks[1]
+
+
 @pytest.mark.parametrize("most_words", [2_000_000, 30])
 def test_benchmark_hits(spark, most_words):
     items = {1: prose(7, 25), 2: "Only Three words", 10: prose(7, 25)[30:] + " tail", 4: "", 5: None}
