@@ -147,18 +147,15 @@ def remove_earlier_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     docs = ids_and_texts(docs)
     keyed = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(_FIRST)))
     marks = _landmarks(keyed, size)
-    by_stretch = saved(
-        marks.groupBy("landmark", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "stretches"
-    )
+    spread = marks.groupBy("landmark").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    # Written before the join, so that Spark can split a name that very many documents have.
+    shared = saved(spread.where("low < high").select("landmark"), "shared_names")
+    alive = saved(marks.join(shared, "landmark"), "landmarks")
+    by_stretch = saved(alive.groupBy("landmark", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "stretches")
     repeated = by_stretch.where("first < last").select("landmark", "digest", "first")
-    whole = marks.join(repeated, ["landmark", "digest"]).where("doc_id > first").select("doc_id", "digest")
+    whole = alive.join(repeated, ["landmark", "digest"]).where("doc_id > first").select("doc_id", "digest")
 
-    varied = (
-        by_stretch.groupBy("landmark")
-        .agg(F.count("*").alias("n"), F.min("first").alias("low"), F.max("last").alias("high"))
-        .where("n > 1 AND low < high")
-        .select("landmark")
-    )
+    varied = by_stretch.groupBy("landmark").agg(F.count("*").alias("n")).where("n > 1").select("landmark")
     edges = by_stretch.join(varied, "landmark").select(F.col("first").alias("doc_id"), "digest")
     windows = saved(_edge_windows(keyed, edges, size), "windows")
     earliest = windows.groupBy("landmark", "window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
