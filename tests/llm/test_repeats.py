@@ -49,7 +49,7 @@ def test_common_prefixes_stop_at_the_length():
     assert [bool(same[k]) for k in whole] == [prefixes[k] == prefixes[k - 1] for k in whole]
 
 
-@pytest.mark.parametrize("size", [13, 20])
+@pytest.mark.parametrize("size", [repeated_words.LEAST_WORDS, 13, 20])
 def test_earlier_passages(spark, size):
     first = {}
     got = {r.doc_id: r for r in repeated_words.remove_earlier_passages(table(spark, texts()), size).collect()}
@@ -71,7 +71,7 @@ def test_equal_passages_get_equal_symbols():
         parts.append(words.words_of(part, words.NOT_SPACE))
     for own in parts:
         at, _ = repeated_words.symbols(own)
-        assert np.diff(at).max() <= 4 and len(at) < 0.7 * len(own.hash)
+        assert np.diff(at).max() <= 2 and len(at) < 0.85 * len(own.hash)
     one, two = ({(i, n) for i, n in zip(*map(np.ndarray.tolist, repeated_words.symbols(own)), strict=True) if 34 <= i < 31 + 126 - 5} for own in parts)
     assert one == two
     marks = [set(repeated_words.stretches(own, 13)["landmark"]) for own in parts]
