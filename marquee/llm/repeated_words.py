@@ -5,13 +5,12 @@ starts in a document with a smaller id is removed; windows are judged on the inp
 not on what is left.
 
 *Names.*  Recompression renames a text in rounds.  A word's first name also tells
-whether it repeats its neighbours.  Then a round names pairs: names fall into two
+whether it repeats its neighbours.  Then two rounds name pairs: names fall into two
 halves, and a name of the first half followed by one of the second becomes one symbol.
-The last round names every symbol together with the one before it.  Names are made from
-what they stand for, so equal passages get equal symbols in every task; only at the
-edges can the surroundings show through.  A last name stands for two to four words, and
-every window has one that lies inside it with all that decides it.  The smallest of
-these names is the window's landmark.
+Names are made from what they stand for, so equal passages get equal symbols in every
+task; only at the edges can the surroundings show through.  A symbol of the last round
+stands for one to four words, and every window has one whose name and neighbours lie
+inside it.  The smallest of these names is the window's landmark.
 
 *Rounds on the cluster.*  Documents exchange the names of their landmarks, each with a
 hash of the stretch of words that its windows cover.  Where an earlier document has the
@@ -40,10 +39,10 @@ from pyspark.sql import functions as F
 from marquee.llm.tables import ids_and_texts, read_table, saved
 from marquee.llm.words import NOT_SPACE, RangeHashes, Slice, Words, chosen_places, mixed, slices, words_of
 
-#: Words before the start of a symbol, and in all, that decide its last name.
-_BEFORE, _AROUND = 3, 6
-#: A symbol starts at least every two words, so windows of this size have one inside.
-LEAST_WORDS = _AROUND + 1
+#: Words before the start of a last-round symbol, and in all, that decide its name and its neighbours' names.
+_BEFORE, _AROUND = 3, 8
+#: A last-round symbol starts at least every four words, so windows of this size have one inside.
+LEAST_WORDS = _AROUND + 3
 _FIRST = -(1 << 63)
 _NEXT = np.uint64(0x9E3779B97F4A7C15)
 
@@ -67,10 +66,11 @@ def pair_names(names: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def symbols(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First word and last name of every symbol."""
+    """First word and name of every last-round symbol; the name includes the symbols beside it."""
     first, names = pair_names(run_names(words), words.doc)
-    before = np.concatenate([[np.uint64(0)], names[:-1]])
-    return first, mixed(before * _NEXT + names)
+    at, last = pair_names(names, words.doc[first])
+    beside = np.concatenate([[np.uint64(0)], names, [np.uint64(0)]])
+    return first[at], mixed((beside[at] * _NEXT + last) * _NEXT + beside[at + 2])
 
 
 def stretches(words: Words, size: int) -> pd.DataFrame:
@@ -151,8 +151,9 @@ def remove_earlier_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     # Written before the join, so that Spark can split a name that very many documents have.
     shared = saved(spread.where("low < high").select("landmark"), "shared_names")
     alive = saved(marks.join(shared, "landmark"), "landmarks")
-    by_stretch = saved(alive.groupBy("landmark", "digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")), "stretches")
-    repeated = by_stretch.where("first < last").select("landmark", "digest", "first")
+    again = (F.min("doc_id") < F.max("doc_id")).alias("again")
+    by_stretch = saved(alive.groupBy("landmark", "digest").agg(F.min("doc_id").alias("first"), again), "stretches")
+    repeated = by_stretch.where("again").select("landmark", "digest", "first")
     whole = alive.join(repeated, ["landmark", "digest"]).where("doc_id > first").select("doc_id", "digest")
 
     varied = by_stretch.groupBy("landmark").agg(F.count("*").alias("n")).where("n > 1").select("landmark")
