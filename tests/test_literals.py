@@ -113,3 +113,12 @@ def test_only_one_complete_list_decodes(spark):
     assert got == cells
     ids = spark.createDataFrame([("\t12\n",), ("1 2",)], "cell string")
     assert [r[0] for r in ids.select(literals.parse_bigint("cell")).collect()] == [12, None]
+
+
+def test_plain_lists_read_like_all_others(spark):
+    """Cells that are cut at their commas give what the JSON reader gives; the texts are made up for the test."""
+    cells = ["[]", "['a']", "['']", "['a', 'b, c', '']", "['a','b']", "['a', ', 'b']", "[']", "['a'", "['a']\n", "['a\tb']", "['None', None]", "['\\xa0']", "[1990]", "[01990]", " ['a'] ", "['a'], 'b']", None]
+    rows = spark.createDataFrame([(c,) for c in cells], "c string")
+    got = rows.select(decode_list("c").alias("quick"), literals._parse("c", literals._STRING_LIST).alias("read"), first_as_int("c").alias("year"), "c").collect()
+    assert [r.quick for r in got] == [r.read for r in got]
+    assert {r.c: r.year for r in got if r.year is not None} == {"[1990]": 1990}
