@@ -9,7 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.locations import known_locations, with_location
+from marquee.operators.locations import dealt_by_purchase, known_locations, with_location
 from marquee.operators.matching import FACET_PAIRS
 from marquee.operators.predicates import list_size
 from marquee.plans.catalog import catalog_of, facet_terms
@@ -25,7 +25,8 @@ def searched_and_bought(searches: DataFrame, tickets: DataFrame, movies: DataFra
     """
     wanted = searches.select("user_id", F.explode("genres").alias("genre")).distinct()
     genres = movies.select("movie_id", F.explode("genres").alias("genre")).distinct()
-    bought = tickets.where("number_of_tickets > 0").select("user_id", "movie_id").distinct().join(genres, "movie_id").select("user_id", "genre").distinct()
+    purchases = dealt_by_purchase(tickets.where("number_of_tickets > 0").select("user_id", "movie_id")).distinct()
+    bought = purchases.join(genres, "movie_id").select("user_id", "genre").distinct()
     sides = wanted.withColumns({"searched": F.lit(1), "bought": F.lit(0)}).unionByName(bought.withColumns({"searched": F.lit(0), "bought": F.lit(1)}))
     per_user = sides.where("genre IS NOT NULL").groupBy("user_id", "genre").agg(F.max("searched").alias("searched"), F.max("bought").alias("bought"))
     residents = known_locations(users).distinct()
