@@ -21,7 +21,7 @@ from marquee.functions.literals import (
     parse_bigint,
 )
 from marquee.plans.common import data
-from marquee.sources.catalog import CinemaData
+from marquee.sources.catalog import CLEAN_TABLES, CinemaData
 from marquee.sources.readers import read_text
 from marquee.sources.sinks import write_csv, write_table
 from marquee.sources.storage import folders_in, fresh_name, is_committed, output_path
@@ -33,8 +33,6 @@ from marquee.sources.tables import (
     clean_movies,
 )
 
-CLEAN_TABLES = ("users", "tickets", "credits", "searches", "movies")
-
 
 def _cleaned(d: CinemaData, table: str) -> DataFrame:
     return getattr(d, table)()
