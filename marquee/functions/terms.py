@@ -19,7 +19,13 @@ def canonicalize_terms(
     """Remove the characters of ``strip`` from every term, then map known
     stripped forms back to their proper names (``TelAviv`` to ``Tel Aviv``)."""
     col = F.col(c) if isinstance(c, str) else c
-    stripped = F.transform(col, lambda t: F.translate(t, strip, ""))
+
+    def stripped_term(term: Column) -> Column:
+        for character in strip:
+            term = F.replace(term, F.lit(character), F.lit(""))
+        return term
+
+    stripped = F.transform(col, stripped_term)
     if not aliases:
         return stripped
     table = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])

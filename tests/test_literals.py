@@ -122,3 +122,12 @@ def test_plain_lists_read_like_all_others(spark):
     got = rows.select(decode_list("c").alias("quick"), literals._parse("c", literals._STRING_LIST).alias("read"), first_as_int("c").alias("year"), "c").collect()
     assert [r.quick for r in got] == [r.read for r in got]
     assert {r.c: r.year for r in got if r.year is not None} == {"[1990]": 1990}
+
+
+def test_each_cell_is_parsed_once(spark):
+    cells = spark.createDataFrame([("[{'name': 'A'}]",)], "c string")
+
+    def readers(column):
+        return cells.select(column)._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+    assert readers(decode_record_field("c")) == readers(F.from_json("c", "a int, b int"))

@@ -8,6 +8,7 @@ from oracle import assert_same_bag
 from pyspark.sql import functions as F
 
 from marquee.operators import fragments as frag
+from marquee.operators import spelling
 from marquee.operators.spelling import restored_rows, spelling_index, strip_terms, term_restorations
 from marquee.operators.updates import row_changes, update_sites
 from marquee.plans import deployment
@@ -55,6 +56,15 @@ def test_stripped_terms_get_their_spelling_back(spark):
     assert ("actors", "NoOne", None, 1) in terms and ("genres", "Drama", "Drama", 1) in terms and len(terms) == 5
 
 
+def test_terms_are_restored_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(spelling, "BLOCK_ROWS", 2)
+    names = spark.createDataFrame([("actors", f"Al Bo {k}") for k in range(0, 9, 2)], "facet string, name string")
+    rows = [(k, None if k == 3 else [f"AlBo{k}", None, "AlBo4"]) for k in range(9)]
+    back, terms = spelling.restore_terms(spark.createDataFrame(rows, "id long, actors array<string>").coalesce(1), ["actors"], spelling_index(names))
+    assert dict(back.collect()) == {k: None if k == 3 else [f"AlBo{k}" if k % 2 else f"Al Bo {k}", None, "Al Bo 4"] for k in range(9)}
+    assert ("actors", "AlBo4", "Al Bo 4", 9) in terms.collect() and terms.count() == 8
+
+
 def test_an_audit_sees_a_row_written_twice(spark, sf001, scratch):
     catalog, site = build_catalog(spark, sf001), SITES[1:]
     written = frag.deploy(catalog, f"{scratch}/audited", site)
