@@ -203,14 +203,18 @@ def read_fragments(spark: SparkSession, written: Sequence[tuple[str, int, str]])
 
 
 def read_columns(spark: SparkSession, written: Sequence[tuple[str, int, str]], columns: Sequence[str]) -> DataFrame:
-    """``(site, fragment, movie_id, *columns)`` of every stored row; NULL where a fragment lacks the column."""
+    """``(site, fragment, movie_id, *columns)`` of every stored row; NULL where a fragment lacks the column.
+
+    A column that no fragment has must be a list.
+    """
     out = None
     for site, number, path in written:
         rows = spark.read.parquet(path)
         kept = [c for c in columns if c in rows.columns]
         part = rows.select(F.lit(site).alias("site"), F.lit(number).alias("fragment"), "movie_id", *kept)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out.select("site", "fragment", "movie_id", *columns)
+    unstored = {c: F.lit(None).cast("array<string>") for c in columns if c not in out.columns}
+    return out.withColumns(unstored).select("site", "fragment", "movie_id", *columns)
 
 
 def audit(

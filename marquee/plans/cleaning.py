@@ -21,7 +21,7 @@ from marquee.functions.literals import (
     parse_bigint,
 )
 from marquee.plans.common import data
-from marquee.sources.catalog import CLEAN_TABLES, CinemaData
+from marquee.sources.catalog import CLEAN_TABLES, CinemaData, CleanedData
 from marquee.sources.readers import read_text
 from marquee.sources.sinks import write_csv, write_table
 from marquee.sources.storage import folders_in, fresh_name, is_committed, output_path
@@ -76,21 +76,19 @@ def merge_credit_shards(spark: SparkSession, root: str) -> DataFrame:
     return read_text(spark, path, CREDITS_COLUMNS, "csv")
 
 
-def clean_all(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """Write all five cleaned tables under ``target``; return their row counts."""
-    counts = []
-    for table in CLEAN_TABLES:
-        written = write_cleaned(spark, root, table, f"{target.rstrip('/')}/{table}")
-        counts.append(written.agg(F.count("*").alias("n_rows")).select(F.lit(table).alias("table_name"), "n_rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+def clean_all(spark: SparkSession, root: str, target: str) -> CleanedData:
+    """Write all five cleaned tables under ``target`` and read them back."""
+    target = target.rstrip("/")
+    return CleanedData(spark, root, tables={t: write_cleaned(spark, root, t, f"{target}/{t}") for t in CLEAN_TABLES})
 
 
 def clean_all_tables(spark: SparkSession, root: str) -> DataFrame:
     """Run all five loaders, write the cleaned tables, report their row counts."""
-    return clean_all(spark, root, output_path(spark, "clean"))
+    out = None
+    for table, written in clean_all(spark, root, output_path(spark, "clean")).tables.items():
+        count = written.agg(F.count("*").alias("n_rows")).select(F.lit(table).alias("table_name"), "n_rows")
+        out = count if out is None else out.unionByName(count)
+    return out
 
 
 def quarantine_reason(raw: DataFrame) -> F.Column:

@@ -102,8 +102,7 @@ def design_and_deploy(spark: SparkSession, root: str, target: str | None = None,
     Everything is written under ``target``: the cleaned tables, the rules and the sites.
     """
     target = target or output_path(spark, fresh_name("design"))
-    clean_all(spark, root, f"{target}/clean")
-    d = data(spark, root)
+    d = clean_all(spark, root, f"{target}/clean")
     write_table(derived_rules(d.searches(), d.users()), f"{target}/rules", mode)
     rules = spark.read.parquet(f"{target}/rules")
     layout = layout_from_rules(rules)

@@ -9,11 +9,14 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from marquee.sources import catalog, tables
+
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
 
@@ -52,3 +55,37 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")
+
+
+@pytest.fixture(scope="session")
+def one_user(spark: SparkSession, scratch: str) -> str:
+    """Made up for the tests: one user, who asks for the only movie and buys tickets for it."""
+    folder = f"{scratch}/one_user"
+    record = "[{'name': '%s', 'job': 'Director'}]"
+    searches = ("1", "['Drama']", "['English']", "[]", "['Ada Moss']", "['Sea Gate']", "[]", "[2001]", "[]")
+    movie = ("7", record % "Drama", "", "[]", "[]", "2005-01-01", "0", record % "English", "", "Tide", "['Sea Gate']")
+    credit = spark.createDataFrame([("[]", record % "Ada Moss", "7")], tables.CREDITS_COLUMNS)
+    for name, rows in {
+        "users": spark.createDataFrame([(1, "Sea Gate")], tables.USERS_SCHEMA),
+        "tickets": spark.createDataFrame([(1, 7, 3, "Sea Gate", 5)], tables.TICKETS_SCHEMA),
+        "searches": spark.createDataFrame([searches], tables.SEARCHES_COLUMNS),
+        "movies": spark.createDataFrame([movie], tables.MOVIES_COLUMNS),
+        "credits_1": credit,
+        "credits_2": credit.limit(0),
+    }.items():
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+@pytest.fixture
+def decoded(monkeypatch: pytest.MonkeyPatch) -> Counter:
+    """How often each text export is decoded."""
+    counts = Counter()
+    for name in ("clean_searches", "clean_movies", "clean_credits"):
+
+        def counting(raw, name=name, clean=getattr(catalog, name)):
+            counts[name] += 1
+            return clean(raw)
+
+        monkeypatch.setattr(catalog, name, counting)
+    return counts

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 from marquee.operators.fragments import BASE_COLUMNS
 from marquee.plans import deployment, insights, profiles
-from marquee.sources import catalog, tables
 from marquee.sources.catalog import CinemaData
 
 
@@ -78,30 +77,8 @@ def test_derived_layout_has_columns(spark, sf001):
         assert {f for f, found in named.items() if r["site"] in found} <= set(r["columns"][len(BASE_COLUMNS) :]) <= {"actors", "director"}
 
 
-def test_the_report_decodes_each_export_once(spark, scratch, monkeypatch):
-    # Made up for the test: one user, who asks for the only movie and buys tickets for it.
-    folder = f"{scratch}/one_user"
-    record = "[{'name': '%s', 'job': 'Director'}]"
-    searches = ("1", "['Drama']", "['English']", "[]", "['Ada Moss']", "['Sea Gate']", "[]", "[2001]", "[]")
-    movie = ("7", record % "Drama", "", "[]", "[]", "2005-01-01", "0", record % "English", "", "Tide", "['Sea Gate']")
-    credit = spark.createDataFrame([("[]", record % "Ada Moss", "7")], tables.CREDITS_COLUMNS)
-    for name, rows in {
-        "users": spark.createDataFrame([(1, "Sea Gate")], tables.USERS_SCHEMA),
-        "tickets": spark.createDataFrame([(1, 7, 3, "Sea Gate", 5)], tables.TICKETS_SCHEMA),
-        "searches": spark.createDataFrame([searches], tables.SEARCHES_COLUMNS),
-        "movies": spark.createDataFrame([movie], tables.MOVIES_COLUMNS),
-        "credits_1": credit,
-        "credits_2": credit.limit(0),
-    }.items():
-        rows.write.parquet(f"{folder}/{name}.parquet")
-    decoded = Counter()
-    for name in ("clean_searches", "clean_movies", "clean_credits"):
-        def counting(raw, name=name, clean=getattr(catalog, name)):
-            decoded[name] += 1
-            return clean(raw)
-
-        monkeypatch.setattr(catalog, name, counting)
-    found = {(r["finding"], r["about"]): r["value"] for r in insights.search_insights_report(spark, folder).collect()}
+def test_the_report_decodes_each_export_once(spark, one_user, decoded):
+    found = {(r["finding"], r["about"]): r["value"] for r in insights.search_insights_report(spark, one_user).collect()}
     assert decoded == {"clean_searches": 1, "clean_movies": 1, "clean_credits": 1}
     assert found["tickets", None] == "3" and found["search_match_counts.n_answered", None] == "1"
     assert found["genre_share_by_location.share", "Drama"] == "1.0"

@@ -11,7 +11,7 @@ from marquee.operators import fragments as frag
 from marquee.operators import spelling
 from marquee.operators.spelling import restored_rows, spelling_index, strip_terms, term_restorations
 from marquee.operators.updates import row_changes, update_sites
-from marquee.plans import deployment
+from marquee.plans import deployment, planning
 from marquee.plans.catalog import build_catalog
 from marquee.sources.catalog import CinemaData
 from marquee.sources.sinks import write_csv
@@ -65,6 +65,12 @@ def test_terms_are_restored_block_by_block(spark, monkeypatch):
     assert ("actors", "AlBo4", "Al Bo 4", 9) in terms.collect() and terms.count() == 8
 
 
+def test_designing_sites_decodes_each_export_once(spark, one_user, decoded, scratch):
+    stored = planning.design_and_deploy(spark, one_user, f"{scratch}/designed").collect()
+    assert decoded == {"clean_searches": 1, "clean_movies": 1, "clean_credits": 1}
+    assert [tuple(r) for r in stored] == [("Sea Gate", 2, 7, None, ["Ada Moss"])]
+
+
 def test_an_audit_sees_a_row_written_twice(spark, sf001, scratch):
     catalog, site = build_catalog(spark, sf001), SITES[1:]
     written = frag.deploy(catalog, f"{scratch}/audited", site)
