@@ -112,3 +112,18 @@ def test_odd_and_empty_tables(spark):
     ):
         assert result(odd).count() == odd.count()
         assert result(odd.limit(0)).count() == 0
+
+
+def test_copies_without_a_variant_are_not_searched(spark, monkeypatch):
+    # Made up for the test: two equal texts, and one that shares nothing with them.
+    copy, other = (bytes(np.random.default_rng(k).integers(97, 123, 1500, np.uint8)).decode() for k in (1, 2))
+    searched = []
+
+    def fetched(docs, wanted, *sizes, fetch=repeated_bytes._fetched):
+        searched.append(wanted.count())
+        return fetch(docs, wanted, *sizes)
+
+    monkeypatch.setattr(repeated_bytes, "_fetched", fetched)
+    docs = spark.createDataFrame([(1, copy), (2, copy), (3, other)], "doc_id long, text string")
+    removed = {r["doc_id"]: (r["n_removed"], r["n_spans"]) for r in repeated_bytes.remove_repeats(docs).collect()}
+    assert removed == {1: (1500, 1), 2: (1500, 1), 3: (0, 0)} and searched == [0]
